@@ -76,8 +76,8 @@ FROM capture_files WHERE capture_id NOT IN (SELECT capture_id FROM captures) GRO
 """
 
 ATTACH_IMAGES_SQL = f"""
-WITH first AS (SELECT capture_id, arg_min(coalesce(location, '') || '-' || coalesce(plate, '') || '-'
-                 || strftime({_LOCAL}, '%Y%m%d%H%M%S') || '.jpg', received_at) AS image
+WITH first AS (SELECT capture_id, min({{'t': received_at, 'image': coalesce(location, '') || '-' || coalesce(plate, '')
+                 || '-' || strftime({_LOCAL}, '%Y%m%d%H%M%S') || '.jpg'}}).image AS image
                FROM captures GROUP BY 1),
 last AS (SELECT capture_id, arg_max_null(content, ordinal) AS content FROM capture_files GROUP BY 1)
 SELECT capture_id, image, content FROM first JOIN last USING (capture_id)

@@ -58,14 +58,15 @@ def attach_images(captures: DataFrame, files: DataFrame, zone: str = DEFAULT_ZON
     join reuses that partitioning.
     """
     last_file = files.groupBy("capture_id").agg(F.max_by("content", "ordinal").alias("content"))
-    first = captures.groupBy("capture_id").agg(
-        F.min_by(F.struct("location", "plate", "received_at"), "received_at").alias("c")
-    )
-    created = local_wall_clock(captures.sparkSession, F.col("c.received_at"), zone)
-    named = first.select(
-        "capture_id", image_file_name(F.col("c.location"), F.col("c.plate"), created, F.lit(True)).alias("image")
+    created = local_wall_clock(captures.sparkSession, "received_at", zone)
+    named = captures.select(
+        "capture_id", "received_at",
+        image_file_name("location", "plate", created, F.lit(True)).alias("image"),
     )
-    return named.join(last_file, "capture_id", "inner").select("capture_id", "image", "content")
+    # Earliest delivery wins; deliveries received in the same instant are
+    # ordered by name, so the choice never depends on row order.
+    first = named.groupBy("capture_id").agg(F.min(F.struct("received_at", "image")).alias("c"))
+    return first.join(last_file, "capture_id", "inner").select("capture_id", F.col("c.image").alias("image"), "content")
 
 
 def redelivered_captures(captures: DataFrame) -> DataFrame:

@@ -51,9 +51,12 @@ def unknown_key_counts(facts: DataFrame) -> dict:
 
 def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_log_id: int | None,
                process_id: int | None = None, after_step: StepHook = None,
-               stream: tuple[str, int] | None = None) -> RunResult:
+               stream: tuple[str, int] | None = None, promote: bool = True) -> RunResult:
     """Load one batch of raw rows as one run.
 
+    With ``promote=False`` the facts are written but stay inactive until
+    ``promote_load`` is called (for example after a validation step).
+
     Steps: claim the run in the ledger, grow and write both dimensions, read
     them back, key and write the facts, count unknown keys, commit.
     ``stream`` = (stream name, micro-batch id) records which micro-batch the
@@ -75,6 +78,8 @@ def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_lo
         wh.append_facts(load_facts(keyed, pid))
         step(after_step, "facts")
         unknown = unknown_key_counts(wh.read_run_facts(pid))
+        if not promote:
+            return RunResult(LOAD, RUNNING, pid, start_log_id, end_log_id, unknown_keys=unknown)
         wh.record_run(pid, LOAD, SUCCESS, start_log_id, end_log_id, created_at=started)
     except Exception:
         wh.record_run(pid, LOAD, FAILURE, start_log_id, end_log_id, created_at=started)
@@ -83,10 +88,10 @@ def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_lo
 
 
 def load_range(wh: Warehouse, start_log_id: int, end_log_id: int, process_id: int | None = None,
-               after_step: StepHook = None) -> RunResult:
+               after_step: StepHook = None, promote: bool = True) -> RunResult:
     """Load the log rows with ids in ``[start, end]`` as one run."""
     batch = extract_batch(wh.read_log(), start_log_id, end_log_id)
-    return load_batch(wh, batch, start_log_id, end_log_id, process_id, after_step)
+    return load_batch(wh, batch, start_log_id, end_log_id, process_id, after_step, promote=promote)
 
 
 def incremental_load(wh: Warehouse, process_id: int | None = None, after_step: StepHook = None) -> RunResult:

@@ -40,18 +40,22 @@ def decide(wh: Warehouse, config_id: int, start: dt.date, end: dt.date, force: b
 
 
 def run_rollup(wh: Warehouse, config_id: int, bounds: tuple, process_id: int | None = None,
-               after_step: StepHook = None, days: DataFrame | None = None) -> RunResult:
+               after_step: StepHook = None, days: DataFrame | None = None,
+               facts: DataFrame | None = None) -> RunResult:
     """Recount and replace the periods of one window as one run.
 
     ``bounds`` are the four ledger bounds; counts cover its date-key range.
     ``days`` restricts a daily run to a set of calendar days (for streams).
+    ``facts`` replaces the warehouse's facts as input, for example a subset
+    when a rollup is rebuilt as of an earlier state.
     """
     lo_log, hi_log, lo_key, hi_key = bounds
     pid = int(process_id) if process_id is not None else wh.next_run_id()
     started = wh.clock()
     wh.record_run(pid, config_id, RUNNING, lo_log, hi_log, lo_key, hi_key, created_at=started)
     try:
-        facts = wh.read_facts(keep_month_key=True)
+        if facts is None:
+            facts = wh.read_facts(keep_month_key=True)
         dim_date, dim_plate = wh.read_dim_date(), wh.read_dim(PLATE)
         if config_id == DAILY:
             if days is None:

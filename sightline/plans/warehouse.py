@@ -72,12 +72,18 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _read(self, table: str, schema) -> DataFrame:
+        return read_table(self.spark, self.path(table), schema, missing_ok=True)
+
     @classmethod
     def create(cls, spark: SparkSession, root: str, calendar: tuple[str, str], *,
                fiscal_offset: int = DEFAULT_FISCAL_OFFSET, dim_plate: DataFrame | None = None,
                dim_location: DataFrame | None = None, ledger: DataFrame | None = None,
                log_sources: list[str] | tuple[str, ...] = (), zone: str = DEFAULT_ZONE) -> "Warehouse":
-        """Lay down a new warehouse: the calendar, seeded or empty tables."""
+        """Lay down a new warehouse: the calendar and the seeded tables.
+
+        Tables that nothing has written yet read as empty.
+        """
         wh = cls(spark, root, log_sources, zone)
         write_table(date_dimension(spark, calendar[0], calendar[1], fiscal_offset), wh.path("dim_date"), "append")
 
@@ -91,13 +97,6 @@ class Warehouse:
         seeded = ledger.select(*LEDGER_COLUMNS).withColumn("revision", F.lit(0).cast("bigint")) if ledger is not None \
             else empty(STORED_LEDGER)
         write_table(seeded, wh.path("ctrl_process"))
-        for table, schema in (
-            ("fct_logs", STORED_FACTS), ("agg_daily", S.AGG_DAILY), ("agg_daily_periods", DAILY_PERIODS),
-            ("agg_monthly", S.AGG_MONTHLY), ("agg_monthly_periods", MONTHLY_PERIODS), ("raw_logs", STORED_LOG),
-            ("log_segments", LOG_SEGMENTS), ("stream_claims", STREAM_CLAIMS), ("images", S.IMAGES),
-            ("quarantine_files", S.CAPTURE_FILES),
-        ):
-            write_table(empty(schema), wh.path(table))
         return wh
 
     # -- clock ----------------------------------------------------------------
@@ -108,12 +107,12 @@ class Warehouse:
     # -- ledger ---------------------------------------------------------------
     def read_ledger(self) -> DataFrame:
         """The latest state of every run: one row per id."""
-        rows = read_table(self.spark, self.path("ctrl_process"), STORED_LEDGER)
+        rows = self._read("ctrl_process", STORED_LEDGER)
         latest = rows.groupBy("id").agg(F.max_by(F.struct(*LEDGER_COLUMNS), "revision").alias("r"))
         return latest.select(*[F.col(f"r.{c}").alias(c) for c in LEDGER_COLUMNS])
 
     def next_run_id(self) -> int:
-        value = read_table(self.spark, self.path("ctrl_process"), STORED_LEDGER).agg(F.max("id")).collect()[0][0]
+        value = self._read("ctrl_process", STORED_LEDGER).agg(F.max("id")).collect()[0][0]
         return int(value or 0) + 1
 
     def record_run(self, run_id: int, config_id: int, status: str, start_log_id=None, end_log_id=None,
@@ -137,14 +136,14 @@ class Warehouse:
 
     # -- calendar and dimensions ----------------------------------------------
     def read_dim_date(self) -> DataFrame:
-        return read_table(self.spark, self.path("dim_date"), S.DIM_DATE)
+        return self._read("dim_date", S.DIM_DATE)
 
     def append_dim_date(self, rows: DataFrame) -> None:
         write_table(rows, self.path("dim_date"))
 
     def read_dim(self, spec: DimensionSpec) -> DataFrame:
         table, schema = DIMENSIONS[spec.kind]
-        return read_table(self.spark, self.path(table), schema)
+        return self._read(table, schema)
 
     def append_dim(self, spec: DimensionSpec, rows: DataFrame) -> None:
         table, _ = DIMENSIONS[spec.kind]
@@ -153,8 +152,8 @@ class Warehouse:
     # -- the log --------------------------------------------------------------
     def read_log(self) -> DataFrame:
         """Log sources plus committed appended segments, as one typed table."""
-        stored = read_table(self.spark, self.path("raw_logs"), STORED_LOG)
-        committed = read_table(self.spark, self.path("log_segments"), LOG_SEGMENTS).select("segment").distinct()
+        stored = self._read("raw_logs", STORED_LOG)
+        committed = self._read("log_segments", LOG_SEGMENTS).select("segment").distinct()
         appended = stored.join(F.broadcast(committed), "segment", "left_semi").drop("segment")
         log = appended
         for source in self.log_sources:
@@ -167,7 +166,7 @@ class Warehouse:
 
     def read_log_segment(self, segment: int) -> DataFrame:
         """The rows of one appended segment, committed or not."""
-        stored = read_table(self.spark, self.path("raw_logs"), STORED_LOG)
+        stored = self._read("raw_logs", STORED_LOG)
         return stored.where(F.col("segment") == int(segment)).drop("segment")
 
     def commit_log_segment(self, segment: int, first_id, last_id, rows: int, stream: str | None = None,
@@ -176,10 +175,10 @@ class Warehouse:
         write_table(self.spark.createDataFrame([row], LOG_SEGMENTS).coalesce(1), self.path("log_segments"))
 
     def read_log_segments(self) -> DataFrame:
-        return read_table(self.spark, self.path("log_segments"), LOG_SEGMENTS)
+        return self._read("log_segments", LOG_SEGMENTS)
 
     def next_segment(self) -> int:
-        stored = read_table(self.spark, self.path("raw_logs"), STORED_LOG).select("segment")
+        stored = self._read("raw_logs", STORED_LOG).select("segment")
         value = stored.agg(F.max("segment")).collect()[0][0]
         committed = self.read_log_segments().agg(F.max("segment")).collect()[0][0]
         return max(int(value or 0), int(committed or 0)) + 1
@@ -192,7 +191,7 @@ class Warehouse:
         write_table(stored, self.path("fct_logs"), partition_by=["process_id", "month_key"], sort_within=["date_key"])
 
     def read_stored_facts(self) -> DataFrame:
-        return read_table(self.spark, self.path("fct_logs"), STORED_FACTS)
+        return self._read("fct_logs", STORED_FACTS)
 
     def read_facts(self, keep_month_key: bool = False) -> DataFrame:
         """Visible facts with ``is_active``: runs not failed; active once successful.
@@ -222,7 +221,7 @@ class Warehouse:
 
     def read_run_rollup(self, config_id: int, process_id: int) -> DataFrame:
         table, _, schema, _, _ = ROLLUPS[config_id]
-        return read_table(self.spark, self.path(table), schema).where(F.col("process_id") == int(process_id))
+        return self._read(table, schema).where(F.col("process_id") == int(process_id))
 
     def period_owners(self, config_id: int) -> DataFrame:
         """The run each period currently belongs to: the latest successful claim.
@@ -230,7 +229,7 @@ class Warehouse:
         One row per period (day or month), so it is bounded by the calendar.
         """
         _, period_table, _, period_schema, period_col = ROLLUPS[config_id]
-        claims = read_table(self.spark, self.path(period_table), period_schema)
+        claims = self._read(period_table, period_schema)
         good = self.run_ids(config_id, (SUCCESS,)).select("process_id")
         return claims.join(F.broadcast(good), "process_id", "left_semi").groupBy(period_col).agg(
             F.max("process_id").alias("process_id")
@@ -239,7 +238,7 @@ class Warehouse:
     def read_rollup(self, config_id: int) -> DataFrame:
         """The current rollup table: each period's rows from its owning run."""
         table, _, schema, _, period_col = ROLLUPS[config_id]
-        rows = read_table(self.spark, self.path(table), schema)
+        rows = self._read(table, schema)
         owners = F.broadcast(self.period_owners(config_id))
         return rows.join(owners, [period_col, "process_id"], "left_semi").select(*[f.name for f in schema.fields])
 
@@ -254,13 +253,13 @@ class Warehouse:
         write_table(images.select("capture_id", "image", "content"), self.path("images"))
 
     def read_images(self) -> DataFrame:
-        return read_table(self.spark, self.path("images"), S.IMAGES)
+        return self._read("images", S.IMAGES)
 
     def append_quarantine(self, files: DataFrame) -> None:
         write_table(files.select("capture_id", "ordinal", "content"), self.path("quarantine_files"))
 
     def read_quarantine(self) -> DataFrame:
-        return read_table(self.spark, self.path("quarantine_files"), S.CAPTURE_FILES)
+        return self._read("quarantine_files", S.CAPTURE_FILES)
 
     # -- stream bookkeeping ---------------------------------------------------
     def claim_stream_batch(self, stream: str, batch_id: int, process_id: int) -> None:
@@ -269,7 +268,7 @@ class Warehouse:
 
     def stream_batch_done(self, stream: str, batch_id: int, config_id: int = LOAD) -> bool:
         """True when a successful run already handled this micro-batch."""
-        claims = read_table(self.spark, self.path("stream_claims"), STREAM_CLAIMS).where(
+        claims = self._read("stream_claims", STREAM_CLAIMS).where(
             (F.col("stream") == stream) & (F.col("batch_id") == int(batch_id))
         )
         good = self.run_ids(config_id, (SUCCESS,)).select("process_id")

@@ -6,16 +6,25 @@ no file is opened to infer one.  Every write names its mode.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sightline.sources.schemas import INPUT_SCHEMAS
 
 
-def read_table(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """Scan a Parquet table (a file or a folder, or several) with its schema."""
+def read_table(spark: SparkSession, path: str | list[str], schema: StructType, missing_ok: bool = False) -> DataFrame:
+    """Scan a Parquet table (a file or a folder, or several) with its schema.
+
+    With ``missing_ok`` a table that was never written reads as empty.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(schema).parquet(*paths)
+    try:
+        return spark.read.schema(schema).parquet(*paths)
+    except AnalysisException as err:
+        if missing_ok and "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None,
