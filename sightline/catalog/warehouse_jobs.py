@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.catalog.common import CALENDAR, ZONE, history, inputs, loaded_mark, new_warehouse
+from sightline.catalog.reports import HISTORY_SQL
+from sightline.catalog.tables import MARK_SQL
 from sightline.operators.dimensions import LOCATION, PLATE
 from sightline.operators.facts import active_facts as select_active
 from sightline.operators.ledger import DAILY, LOAD, MONTHLY, needs_refresh as decide_refresh
@@ -236,3 +238,181 @@ def monthly_by_spelling(wh: Warehouse) -> DataFrame:
     return named.groupBy("calendar_year_month", F.col("_plate").alias("plate_number"), "location_id").agg(
         F.sum("counts").cast("bigint").alias("counts")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the input tables.  Open run stamps
+# (process ids of new runs, change times) are left out.
+# ---------------------------------------------------------------------------
+
+_CAL = """cal AS (
+  SELECT CAST(d AS DATE) AS full_date, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
+         strftime(d, '%Y-%m') AS calendar_year_month
+  FROM range(DATE '2025-05-01', DATE '2026-02-01', INTERVAL 1 DAY) t(d)
+)"""
+
+
+def _grown_keys_sql(batch: str) -> str:
+    """CTEs: stored dimensions grown with ``batch``'s unseen members, and their canonical keys."""
+    parts = []
+    for kind, dim, key, name, source in (("p", "dim_plate", "plate_key", "plate_number", "plate"),
+                                         ("l", "dim_location", "location_key", "location_id", "location")):
+        parts.append(f"""new_{kind} AS (
+  SELECT upper(rtrim({source}, ' ')) AS mk, arg_min({source}, id) AS n FROM {batch}
+  WHERE {source} IS NOT NULL
+    AND upper(rtrim({source}, ' ')) NOT IN (SELECT upper(rtrim({name}, ' ')) FROM {dim} WHERE {name} IS NOT NULL)
+  GROUP BY 1
+), grown_{kind} AS (
+  SELECT {key} AS k, {name} AS n FROM {dim}
+  UNION ALL
+  SELECT (SELECT coalesce(max({key}), 0) FROM {dim}) + row_number() OVER (ORDER BY mk), n FROM new_{kind}
+), canon_{kind} AS (
+  SELECT upper(rtrim(n, ' ')) AS mk, min(k) AS k FROM grown_{kind} WHERE n IS NOT NULL GROUP BY 1
+)""")
+    return ",\n".join(parts)
+
+
+def _batch_facts_sql(batch: str, active: str) -> str:
+    return f"""
+SELECT b.id AS log_id, b.created_at AS captured_at, b.image, b.area, coalesce(c.date_key, -100) AS date_key,
+       coalesce(p.k, -100) AS plate_key, coalesce(l.k, -100) AS location_key{active}
+FROM {batch} b
+LEFT JOIN cal c ON CAST(b.created_at AS DATE) = c.full_date
+LEFT JOIN canon_p p ON upper(rtrim(b.plate, ' ')) = p.mk
+LEFT JOIN canon_l l ON upper(rtrim(b.location, ' ')) = l.mk
+"""
+
+
+_BATCH = f"batch AS (SELECT * FROM raw_logs WHERE id > {MARK_SQL})"
+
+FULL_HISTORY_LOAD_SQL = HISTORY_SQL + """
+SELECT log_id, captured_at, image, area, date_key, plate_key, location_key, true AS is_active FROM facts
+"""
+
+INCREMENTAL_LOAD_SQL = f"WITH {_BATCH},\n{_CAL},\n{_grown_keys_sql('batch')}" + _batch_facts_sql(
+    "batch", ", true AS is_active")
+
+LOAD_FACTS_SQL = f"WITH {_BATCH},\n{_CAL},\n{_grown_keys_sql('batch')}" + _batch_facts_sql(
+    "batch", ", CAST(22 AS BIGINT) AS process_id, false AS is_active")
+
+PROMOTE_BATCH_SQL = f"""
+SELECT id AS log_id, CAST(CASE WHEN id <= {MARK_SQL} THEN 101 ELSE 102 END AS BIGINT) AS process_id,
+       true AS is_active
+FROM raw_logs
+"""
+
+STAGED_CATCH_UP_LOAD_SQL = f"""
+WITH cuts AS (SELECT end_log_id AS c FROM ctrl_process WHERE process_config_id = 1 AND status = 'SU'),
+{_CAL},
+pk AS (SELECT upper(rtrim(plate, ' ')) AS mk, min(id) AS first_id FROM raw_logs WHERE plate IS NOT NULL GROUP BY 1),
+lk AS (SELECT upper(rtrim(location, ' ')) AS mk, min(id) AS first_id FROM raw_logs
+       WHERE location IS NOT NULL GROUP BY 1),
+plates AS (SELECT mk, row_number() OVER (ORDER BY (SELECT count(*) FROM cuts WHERE c < first_id), mk) AS k FROM pk),
+locations AS (SELECT mk, row_number() OVER (ORDER BY (SELECT count(*) FROM cuts WHERE c < first_id), mk) AS k
+              FROM lk)
+SELECT r.id AS log_id, coalesce(c.date_key, -100) AS date_key, coalesce(p.k, -100) AS plate_key,
+       coalesce(l.k, -100) AS location_key
+FROM raw_logs r
+LEFT JOIN cal c ON CAST(r.created_at AS DATE) = c.full_date
+LEFT JOIN plates p ON upper(rtrim(r.plate, ' ')) = p.mk
+LEFT JOIN locations l ON upper(rtrim(r.location, ' ')) = l.mk
+"""
+
+ACTIVE_FACTS_SQL = HISTORY_SQL + f"""
+SELECT log_id, date_key FROM facts WHERE log_id <= {MARK_SQL} AND date_key BETWEEN 20251101 AND 20251231
+"""
+
+
+def _daily_sql(where: str) -> str:
+    return f"""
+SELECT f.date_key, c.full_date, f.plate_key, p.plate_number, f.location_key, count(*) AS counts, true AS is_active
+FROM facts f JOIN cal c USING (date_key) LEFT JOIN plates p USING (plate_key)
+WHERE {where}
+GROUP BY f.date_key, c.full_date, f.plate_key, p.plate_number, f.location_key
+"""
+
+
+def _monthly_sql(where: str) -> str:
+    return f"""
+SELECT c.calendar_year_month, c.calendar_year, c.month_of_year, f.plate_key, p.plate_number, f.location_key,
+       count(*) AS counts, true AS is_active
+FROM facts f JOIN cal c USING (date_key) LEFT JOIN plates p USING (plate_key)
+WHERE {where}
+GROUP BY c.calendar_year_month, c.calendar_year, c.month_of_year, f.plate_key, p.plate_number, f.location_key
+"""
+
+
+REPLACE_DAILY_SQL = HISTORY_SQL + _daily_sql(
+    f"f.date_key BETWEEN 20251101 AND 20251214 AND f.log_id <= {MARK_SQL}"
+) + " UNION ALL " + _daily_sql("f.date_key BETWEEN 20251215 AND 20251231")
+
+REPLACE_MONTHLY_SQL = HISTORY_SQL + _monthly_sql(
+    f"f.date_key BETWEEN 20251001 AND 20251130 AND f.log_id <= {MARK_SQL}"
+) + " UNION ALL " + _monthly_sql("f.date_key BETWEEN 20251201 AND 20260131")
+
+REFRESH_DAILY_SQL = HISTORY_SQL + _daily_sql("f.date_key BETWEEN 20260113 AND 20260115")
+REFRESH_DAILY_BACKFILL_SQL = HISTORY_SQL + _daily_sql("f.date_key BETWEEN 20251230 AND 20260102")
+REFRESH_MONTHLY_SQL = HISTORY_SQL + _monthly_sql("f.date_key BETWEEN 20251201 AND 20260131")
+REFRESH_MONTHLY_BACKFILL_SQL = HISTORY_SQL + _monthly_sql("f.date_key BETWEEN 20250601 AND 20250731")
+MONTHLY_HISTORY_BACKFILL_SQL = HISTORY_SQL + _monthly_sql("f.date_key <> -100")
+LATE_ROW_CYCLE_SQL = HISTORY_SQL + _daily_sql(
+    f"f.date_key BETWEEN 20251101 AND 20251127 AND f.log_id <= {MARK_SQL}"
+) + " UNION ALL " + _daily_sql("f.date_key BETWEEN 20251128 AND 20251130")
+
+
+def _bounds_cte(name: str, lo: str, hi: str) -> str:
+    return f"""{name} AS (
+  SELECT min(log_id) AS start_log_id, max(log_id) AS end_log_id, min(date_key) AS start_date_key,
+         max(date_key) AS end_date_key
+  FROM facts f JOIN cal c USING (date_key) WHERE c.full_date BETWEEN DATE '{lo}' AND DATE '{hi}'
+)"""
+
+
+_LAST_SQL = """last AS (
+  SELECT * FROM ctrl_process
+  WHERE status = 'SU' AND id IN (SELECT max(id) FROM ctrl_process WHERE status = 'SU' GROUP BY process_config_id)
+)"""
+
+
+def _decision_sql(cfg: int, bounds: str) -> str:
+    return f"""
+SELECT {cfg} AS process_config_id, b.start_log_id, b.end_log_id, b.start_date_key, b.end_date_key,
+  NOT (b.start_log_id IS NULL AND b.end_log_id IS NULL AND b.start_date_key IS NULL AND b.end_date_key IS NULL)
+  AND NOT coalesce(l.id IS NOT NULL
+        AND b.start_log_id IS NOT DISTINCT FROM l.start_log_id AND b.end_log_id IS NOT DISTINCT FROM l.end_log_id
+        AND b.start_date_key IS NOT DISTINCT FROM l.start_date_key
+        AND b.end_date_key IS NOT DISTINCT FROM l.end_date_key, false) AS refresh
+FROM {bounds} b LEFT JOIN last l ON l.process_config_id = {cfg}
+"""
+
+
+NEEDS_REFRESH_SQL = HISTORY_SQL + ", " + _bounds_cte("daily_b", "2026-01-13", "2026-01-15") + ", " + _bounds_cte(
+    "monthly_b", "2025-12-01", "2026-01-31") + ", " + _LAST_SQL + _decision_sql(2, "daily_b") + " UNION ALL " + \
+    _decision_sql(3, "monthly_b")
+
+IDEMPOTENT_RERUN_SQL = HISTORY_SQL + ", " + _bounds_cte("b", "2026-01-13", "2026-01-15") + """
+SELECT 2 AS process_config_id, 'SU' AS status, start_log_id, end_log_id, start_date_key, end_date_key FROM b
+"""
+
+_LOCAL = "(date_trunc('second', timezone('UTC', received_at)) + INTERVAL 7 HOUR)"
+
+WAREHOUSE_CYCLE_SQL = f"""
+WITH cap AS (
+  SELECT (SELECT max(id) FROM raw_logs) + row_number() OVER (
+           ORDER BY received_at NULLS FIRST, capture_id NULLS FIRST, plate NULLS FIRST, location NULLS FIRST,
+                    area NULLS FIRST) AS id,
+         {_LOCAL} AS created_at, plate, location, '' AS image, area
+  FROM captures
+), batch AS (
+  SELECT id, created_at, plate, location, image, area FROM raw_logs WHERE id > {MARK_SQL}
+  UNION ALL SELECT * FROM cap
+),
+{_CAL},
+{_grown_keys_sql('batch')},
+facts AS ({_batch_facts_sql('batch', '')})
+SELECT c.calendar_year_month, gp.n AS plate_number, gl.n AS location_id, count(*) AS counts
+FROM facts f JOIN cal c USING (date_key)
+LEFT JOIN grown_p gp ON gp.k = f.plate_key LEFT JOIN grown_l gl ON gl.k = f.location_key
+WHERE c.calendar_year_month IN ('2025-12', '2026-01')
+GROUP BY 1, 2, 3
+"""
