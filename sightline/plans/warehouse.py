@@ -152,10 +152,7 @@ class Warehouse:
     # -- the log --------------------------------------------------------------
     def read_log(self) -> DataFrame:
         """Log sources plus committed appended segments, as one typed table."""
-        stored = self._read("raw_logs", STORED_LOG)
-        committed = self._read("log_segments", LOG_SEGMENTS).select("segment").distinct()
-        appended = stored.join(F.broadcast(committed), "segment", "left_semi").drop("segment")
-        log = appended
+        log = self.read_appended_log()
         for source in self.log_sources:
             log = read_table(self.spark, source, S.RAW_LOGS).unionByName(log)
         return log
@@ -164,6 +161,12 @@ class Warehouse:
         write_table(rows.withColumn("segment", F.lit(int(segment)).cast("bigint")), self.path("raw_logs"),
                     partition_by=["segment"], sort_within=["id"])
 
+    def read_appended_log(self) -> DataFrame:
+        """Rows of all committed appended segments."""
+        stored = self._read("raw_logs", STORED_LOG)
+        committed = self._read("log_segments", LOG_SEGMENTS).select("segment").distinct()
+        return stored.join(F.broadcast(committed), "segment", "left_semi").drop("segment")
+
     def read_log_segment(self, segment: int) -> DataFrame:
         """The rows of one appended segment, committed or not."""
         stored = self._read("raw_logs", STORED_LOG)
