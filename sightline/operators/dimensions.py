@@ -78,18 +78,17 @@ def member_candidates(batch: DataFrame, specs: list[DimensionSpec], id_col: str
     )
 
 
-def unseen_members(candidates: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+def unseen_members(candidates: DataFrame, dim: DataFrame | None, spec: DimensionSpec) -> DataFrame:
     """Candidates of one kind whose match key no stored member has.
 
     Columns: match_key, the spelling under the dimension's name column, and
-    first_log_id.
+    first_log_id.  ``dim=None`` stands for an empty dimension.
     """
-    known = canonical_members(dim, spec).select("match_key")
-    return (
-        candidates.where(F.col("kind") == spec.kind)
-        .join(checked_broadcast(known, dim), "match_key", "left_anti")
-        .select("match_key", F.col("spelling").alias(spec.name), "first_log_id")
-    )
+    mine = candidates.where(F.col("kind") == spec.kind)
+    if dim is not None:
+        known = canonical_members(dim, spec).select("match_key")
+        mine = mine.join(checked_broadcast(known, dim), "match_key", "left_anti")
+    return mine.select("match_key", F.col("spelling").alias(spec.name), "first_log_id")
 
 
 def new_members(batch: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -97,13 +96,15 @@ def new_members(batch: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFr
     return unseen_members(member_candidates(batch, [spec]), dim, spec)
 
 
-def max_key(dim: DataFrame, spec: DimensionSpec) -> int:
+def max_key(dim: DataFrame | None, spec: DimensionSpec) -> int:
     """The largest stored surrogate key, 0 for an empty dimension."""
+    if dim is None:
+        return 0
     value = dim.agg(F.max(spec.key)).collect()[0][0]
     return int(value) if value is not None else 0
 
 
-def keyed_new_members(unseen: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+def keyed_new_members(unseen: DataFrame, dim: DataFrame | None, spec: DimensionSpec) -> DataFrame:
     """New dimension rows: key = max stored key + rank of the match key.
 
     Ranks follow ascending code-point order of the match key, so the same

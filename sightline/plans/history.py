@@ -19,7 +19,6 @@ from sightline.operators.dimensions import (
     LOCATION, PLATE, hot_match_keys, keyed_new_members, member_candidates, unseen_members,
 )
 from sightline.operators.facts import key_batch, load_facts
-from sightline.sources import schemas as S
 
 
 @dataclass
@@ -33,14 +32,12 @@ class History:
 def keyed_history(raw: DataFrame, calendar: tuple[str, str], fiscal_offset: int = DEFAULT_FISCAL_OFFSET,
                   process_id: int = 1) -> History:
     """Facts of the whole log, all active, keyed as one load into an empty warehouse."""
-    spark = raw.sparkSession
-    dim_date = date_dimension(spark, calendar[0], calendar[1], fiscal_offset)
+    dim_date = date_dimension(raw.sparkSession, calendar[0], calendar[1], fiscal_offset)
     candidates = member_candidates(raw, [PLATE, LOCATION]).checkpoint(eager=True)
-    dims = {}
-    for spec, schema in ((PLATE, S.DIM_PLATE), (LOCATION, S.DIM_LOCATION)):
-        empty = spark.createDataFrame([], schema)
-        dims[spec.kind] = keyed_new_members(unseen_members(candidates, empty, spec), empty, spec)
     plate_rows = int(candidates.where(F.col("kind") == PLATE.kind).agg(F.sum("rows")).collect()[0][0] or 0)
+    dims = {}
+    for spec in (PLATE, LOCATION):
+        dims[spec.kind] = keyed_new_members(unseen_members(candidates, None, spec), None, spec)
     keyed = key_batch(
         raw, dim_date, dims[PLATE.kind], dims[LOCATION.kind],
         hot_plates=hot_match_keys(candidates, PLATE, plate_rows),

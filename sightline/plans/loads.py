@@ -32,11 +32,13 @@ def grow_dimensions(wh: Warehouse, batch: DataFrame) -> tuple[DataFrame, int]:
     Returns the batch's member candidates (checkpointed: they also identify
     hot keys) and the number of rows with a plate.
     """
+    # Checkpointed in the shared folder: it feeds both dimensions and the
+    # hot-key lists, and survives the loss of an executor.
     candidates = member_candidates(batch, [PLATE, LOCATION]).checkpoint(eager=True)
+    plate_rows = candidates.where(F.col("kind") == PLATE.kind).agg(F.sum("rows")).collect()[0][0]
     for spec in (PLATE, LOCATION):
         dim = wh.read_dim(spec)
         wh.append_dim(spec, keyed_new_members(unseen_members(candidates, dim, spec), dim, spec))
-    plate_rows = candidates.where(F.col("kind") == PLATE.kind).agg(F.sum("rows")).collect()[0][0]
     return candidates, int(plate_rows or 0)
 
 

@@ -87,16 +87,13 @@ class Warehouse:
         wh = cls(spark, root, log_sources, zone)
         write_table(date_dimension(spark, calendar[0], calendar[1], fiscal_offset), wh.path("dim_date"), "append")
 
-        def empty(schema):
-            return spark.createDataFrame([], schema)
-
-        write_table(dim_plate.select("plate_key", "plate_number") if dim_plate is not None else empty(S.DIM_PLATE),
-                    wh.path("dim_plate"))
-        write_table(dim_location.select("location_key", "location_id") if dim_location is not None
-                    else empty(S.DIM_LOCATION), wh.path("dim_location"))
-        seeded = ledger.select(*LEDGER_COLUMNS).withColumn("revision", F.lit(0).cast("bigint")) if ledger is not None \
-            else empty(STORED_LEDGER)
-        write_table(seeded, wh.path("ctrl_process"))
+        if dim_plate is not None:
+            write_table(dim_plate.select("plate_key", "plate_number"), wh.path("dim_plate"))
+        if dim_location is not None:
+            write_table(dim_location.select("location_key", "location_id"), wh.path("dim_location"))
+        if ledger is not None:
+            write_table(ledger.select(*LEDGER_COLUMNS).withColumn("revision", F.lit(0).cast("bigint")),
+                        wh.path("ctrl_process"))
         return wh
 
     # -- clock ----------------------------------------------------------------
