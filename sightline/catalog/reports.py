@@ -165,7 +165,7 @@ def rollup_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input tables, stating what each exact
+# Expected-result SQL (DuckDB dialect) over the input tables, stating what each exact
 # report returns; tests compare the reports with it.  Open run stamps are left
 # out.  HISTORY_SQL keys the whole log as one load into an empty warehouse.
 # ---------------------------------------------------------------------------

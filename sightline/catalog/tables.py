@@ -104,7 +104,7 @@ def table_io(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input tables.
+# Expected-result SQL (DuckDB dialect) over the input tables.
 # ---------------------------------------------------------------------------
 
 # E: end of the latest successful load in the given ledger.

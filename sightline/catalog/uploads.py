@@ -46,7 +46,7 @@ def ingest_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input tables.  The local zone is
+# Expected-result SQL (DuckDB dialect) over the input tables.  The local zone is
 # UTC+7 without daylight saving, so the wall clock is the UTC time plus 7 hours.
 # ---------------------------------------------------------------------------
 

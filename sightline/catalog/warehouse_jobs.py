@@ -18,7 +18,7 @@ from sightline.catalog.tables import MARK_SQL
 from sightline.operators.dimensions import LOCATION, PLATE
 from sightline.operators.facts import active_facts as select_active
 from sightline.operators.ledger import DAILY, LOAD, MONTHLY, needs_refresh as decide_refresh
-from sightline.operators.rollups import date_range_bounds, trailing_days_window, two_month_window
+from sightline.operators.rollups import date_range_bounds, stale_days, trailing_days_window, two_month_window
 from sightline.plans import loads, refresh
 from sightline.plans.ingest import ingest_captures
 from sightline.plans.warehouse import Warehouse
@@ -218,6 +218,21 @@ def late_row_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read_daily().where(F.col("date_key").between(20251101, 20251130))
 
 
+def stale_daily_days(spark: SparkSession, folder: str) -> DataFrame:
+    """After the late-row cycle: the days whose daily counts lag the facts.
+
+    These are the days a daily backfill should cover: days with late rows
+    outside the last daily window, and days no daily run has counted yet.
+    """
+    wh = history_keyed_warehouse(spark, folder, "stale-days")
+    lo, _ = _log_bounds(wh)
+    loads.load_range(wh, lo, loaded_mark(spark, folder))
+    refresh.refresh_daily(wh, "2025-11-30", start="2025-11-01", end="2025-11-30")
+    loads.incremental_load(wh)
+    refresh.refresh_daily(wh, "2025-11-30")
+    return stale_days(wh.read_facts(keep_month_key=True), wh.read_daily())
+
+
 def warehouse_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest uploads, load new rows, refresh daily and monthly; monthly counts by spelling."""
     src = inputs(spark, folder)
@@ -241,7 +256,7 @@ def monthly_by_spelling(wh: Warehouse) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the input tables.  Open run stamps
+# Expected-result SQL (DuckDB dialect) over the input tables.  Open run stamps
 # (process ids of new runs, change times) are left out.
 # ---------------------------------------------------------------------------
 
@@ -416,3 +431,13 @@ LEFT JOIN grown_p gp ON gp.k = f.plate_key LEFT JOIN grown_l gl ON gl.k = f.loca
 WHERE c.calendar_year_month IN ('2025-12', '2026-01')
 GROUP BY 1, 2, 3
 """
+
+STALE_DAILY_DAYS_SQL = HISTORY_SQL + f"""
+, counted AS (
+  SELECT date_key, count(*) AS n FROM facts
+  WHERE (date_key BETWEEN 20251101 AND 20251127 AND log_id <= {MARK_SQL}) OR date_key BETWEEN 20251128 AND 20251130
+  GROUP BY 1
+), present AS (SELECT date_key, count(*) AS n FROM facts WHERE date_key <> -100 GROUP BY 1)
+SELECT p.date_key, p.n AS facts, coalesce(c.n, 0) AS counted
+FROM present p LEFT JOIN counted c USING (date_key) WHERE p.n <> coalesce(c.n, 0)
+"""

@@ -197,8 +197,26 @@ def rollup_reconciliation(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     ).withColumn("agree", F.col("mismatched_keys") == 0)
 
 
+def stale_days(facts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Calendar days whose daily counts lag the active facts.
+
+    One row per day where the facts on that day and the daily counts stored
+    for it differ, for example after late rows were loaded outside the daily
+    window, or for days no daily run has covered.  Both sides are reduced per
+    day and grouped together, so no outer join is needed.
+    """
+    f = facts.where(F.col("is_active") & (F.col("date_key") != UNKNOWN_KEY)).groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("_f"))
+    d = daily.groupBy("date_key").agg(F.sum("counts").alias("_d"))
+    both = f.select("date_key", "_f", F.lit(0).cast("bigint").alias("_d")).unionByName(
+        d.select("date_key", F.lit(0).cast("bigint").alias("_f"), "_d"))
+    per_day = both.groupBy("date_key").agg(F.sum("_f").cast("bigint").alias("facts"),
+                                           F.sum("_d").cast("bigint").alias("counted"))
+    return per_day.where(F.col("facts") != F.col("counted"))
+
+
 __all__ = [
     "DAILY_COLUMNS", "MONTHLY_COLUMNS", "UNKNOWN_KEY", "date_key_of", "daily_counts", "monthly_counts",
     "date_range_bounds", "trailing_days_bounds", "two_month_bounds", "touched_months", "replace_daily",
-    "replace_monthly", "rollback_rollup", "rollup_reconciliation", "day_key",
+    "replace_monthly", "rollback_rollup", "rollup_reconciliation", "day_key", "stale_days",
 ]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.captures import DEFAULT_ZONE
 from sightline.functions.calendar import DEFAULT_FISCAL_OFFSET
-from sightline.operators.dates import date_dimension
+from sightline.operators.dates import date_dimension, extend_date_dimension
 from sightline.operators.dimensions import LOCATION, PLATE, DimensionSpec
 from sightline.operators.ledger import DAILY, FAILURE, LEDGER_COLUMNS, LOAD, MONTHLY, SUCCESS
 from sightline.sources import schemas as S
@@ -138,6 +138,19 @@ class Warehouse:
     def append_dim_date(self, rows: DataFrame) -> None:
         write_table(rows, self.path("dim_date"))
 
+    def extend_calendar(self, begin, end, fiscal_offset: int = DEFAULT_FISCAL_OFFSET) -> int:
+        """Add the days of ``[begin, end]`` the calendar lacks; returns how many.
+
+        Existing days keep their rows, so ``date_key`` stays unique.  Facts
+        already loaded keep their keys; rows dated on a new day resolve to it
+        in later loads.
+        """
+        fresh = extend_date_dimension(self.read_dim_date(), begin, end, fiscal_offset).checkpoint(eager=True)
+        added = fresh.count()
+        if added:
+            self.append_dim_date(fresh)
+        return added
+
     def read_dim(self, spec: DimensionSpec) -> DataFrame:
         table, schema = DIMENSIONS[spec.kind]
         return self._read(table, schema)

@@ -1,4 +1,4 @@
-"""Every exact catalog job against its reference SQL, run by DuckDB on the same tables."""
+"""Every exact catalog job against its expected-result SQL, run by DuckDB on the same tables."""
 
 import pytest
 
@@ -24,7 +24,7 @@ WAREHOUSE_JOBS = [
     "full_history_load", "incremental_load", "load_facts", "promote_batch", "staged_catch_up_load", "active_facts",
     "replace_daily", "replace_monthly", "needs_refresh", "refresh_daily", "refresh_daily_backfill",
     "refresh_monthly", "refresh_monthly_backfill", "monthly_history_backfill", "idempotent_rerun", "late_row_cycle",
-    "warehouse_cycle",
+    "warehouse_cycle", "stale_daily_days",
 ]
 
 
