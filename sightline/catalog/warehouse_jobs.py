@@ -32,7 +32,7 @@ BACKFILL_RANGE = ("2025-12-30", "2026-01-02")
 MONTHLY_BACKFILL_AS_OF = "2025-07-10"
 
 
-def _log_bounds(wh: Warehouse) -> tuple[int, int]:
+def log_bounds(wh: Warehouse) -> tuple[int, int]:
     row = wh.read_log().agg(F.min("id"), F.max("id")).collect()[0]
     return int(row[0]), int(row[1])
 
@@ -75,7 +75,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of the next batch written as run 22, not promoted yet."""
     wh = new_warehouse(spark, "load-facts", folder, seed_dimensions=True, seed_ledger=True)
-    _, hi = _log_bounds(wh)
+    _, hi = log_bounds(wh)
     loads.load_range(wh, loaded_mark(spark, folder) + 1, hi, process_id=22, promote=False)
     return wh.read_facts().where(F.col("process_id") == 22).select(*FACT_COLUMNS)
 
@@ -83,7 +83,7 @@ def load_facts(spark: SparkSession, folder: str) -> DataFrame:
 def promote_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Rows up to the mark as promoted run 101, the rest as run 102; then promote 102."""
     wh = new_warehouse(spark, "promote", folder)
-    lo, hi = _log_bounds(wh)
+    lo, hi = log_bounds(wh)
     mark = loaded_mark(spark, folder)
     loads.load_range(wh, lo, mark, process_id=101)
     loads.load_range(wh, mark + 1, hi, process_id=102, promote=False)
@@ -104,20 +104,20 @@ def staged_catch_up_load(spark: SparkSession, folder: str) -> DataFrame:
 def active_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Promoted facts of November and December, with rows above the mark left unpromoted."""
     wh = new_warehouse(spark, "active", folder)
-    lo, hi = _log_bounds(wh)
+    lo, hi = log_bounds(wh)
     mark = loaded_mark(spark, folder)
     loads.load_range(wh, lo, mark)
     loads.load_range(wh, mark + 1, hi, promote=False)
     return select_active(wh.read_facts(keep_month_key=True), 20251101, 20251231).select("log_id", "date_key")
 
 
-def _daily_run(wh: Warehouse, facts: DataFrame, lo_key: int, hi_key: int) -> None:
+def daily_run_over(wh: Warehouse, facts: DataFrame, lo_key: int, hi_key: int) -> None:
     b = facts.where(F.col("is_active") & F.col("date_key").between(lo_key, hi_key)).agg(
         F.min("log_id"), F.max("log_id")).collect()[0]
     refresh.run_rollup(wh, DAILY, (b[0], b[1], lo_key, hi_key), facts=facts)
 
 
-def _monthly_run(wh: Warehouse, facts: DataFrame, lo_key: int, hi_key: int) -> None:
+def monthly_run_over(wh: Warehouse, facts: DataFrame, lo_key: int, hi_key: int) -> None:
     b = facts.where(F.col("is_active") & F.col("date_key").between(lo_key, hi_key)).agg(
         F.min("log_id"), F.max("log_id")).collect()[0]
     refresh.run_rollup(wh, MONTHLY, (b[0], b[1], lo_key, hi_key), facts=facts)
@@ -128,8 +128,8 @@ def replace_daily(spark: SparkSession, folder: str) -> DataFrame:
     wh = loaded_history(spark, folder, "replace-daily")
     facts = wh.read_facts(keep_month_key=True)
     mark = loaded_mark(spark, folder)
-    _daily_run(wh, facts.where(F.col("log_id") <= mark), 20251101, 20251231)
-    _daily_run(wh, facts, 20251215, 20251231)
+    daily_run_over(wh, facts.where(F.col("log_id") <= mark), 20251101, 20251231)
+    daily_run_over(wh, facts, 20251215, 20251231)
     return wh.read_daily()
 
 
@@ -138,8 +138,8 @@ def replace_monthly(spark: SparkSession, folder: str) -> DataFrame:
     wh = loaded_history(spark, folder, "replace-monthly")
     facts = wh.read_facts(keep_month_key=True)
     mark = loaded_mark(spark, folder)
-    _monthly_run(wh, facts.where(F.col("log_id") <= mark), 20251001, 20251231)
-    _monthly_run(wh, facts, 20251201, 20260131)
+    monthly_run_over(wh, facts.where(F.col("log_id") <= mark), 20251001, 20251231)
+    monthly_run_over(wh, facts, 20251201, 20260131)
     return wh.read_monthly()
 
 
@@ -210,7 +210,7 @@ def idempotent_rerun(spark: SparkSession, folder: str) -> DataFrame:
 def late_row_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Two loads and two daily runs showing when late rows reach the daily table."""
     wh = history_keyed_warehouse(spark, folder, "late-rows")
-    lo, _ = _log_bounds(wh)
+    lo, _ = log_bounds(wh)
     loads.load_range(wh, lo, loaded_mark(spark, folder))
     refresh.refresh_daily(wh, "2025-11-30", start="2025-11-01", end="2025-11-30")
     loads.incremental_load(wh)
@@ -225,7 +225,7 @@ def stale_daily_days(spark: SparkSession, folder: str) -> DataFrame:
     outside the last daily window, and days no daily run has counted yet.
     """
     wh = history_keyed_warehouse(spark, folder, "stale-days")
-    lo, _ = _log_bounds(wh)
+    lo, _ = log_bounds(wh)
     loads.load_range(wh, lo, loaded_mark(spark, folder))
     refresh.refresh_daily(wh, "2025-11-30", start="2025-11-01", end="2025-11-30")
     loads.incremental_load(wh)
