@@ -96,6 +96,13 @@ class Warehouse:
                         wh.path("ctrl_process"))
         return wh
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, log_sources: list[str] | tuple[str, ...] = (),
+             zone: str = DEFAULT_ZONE) -> "Warehouse":
+        """An existing warehouse; fails when ``root`` holds no calendar."""
+        read_table(spark, f"{root.rstrip('/')}/dim_date", S.DIM_DATE).limit(1).count()
+        return cls(spark, root, log_sources, zone)
+
     # -- clock ----------------------------------------------------------------
     def clock(self) -> dt.datetime:
         """Local wall-clock time of the warehouse's zone, whole seconds."""

@@ -21,9 +21,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "sightline", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the warehouse's recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+def build_session(master: str | None = None, app_name: str = "sightline", conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the warehouse's recommended settings.
+
+    Without ``master`` the launcher's setting is used (``spark-submit``), or
+    local mode when there is none.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
