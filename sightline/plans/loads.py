@@ -38,7 +38,11 @@ def grow_dimensions(wh: Warehouse, batch: DataFrame) -> tuple[DataFrame, int]:
     plate_rows = candidates.where(F.col("kind") == PLATE.kind).agg(F.sum("rows")).collect()[0][0]
     for spec in (PLATE, LOCATION):
         dim = wh.read_dim(spec)
-        wh.append_dim(spec, keyed_new_members(unseen_members(candidates, dim, spec), dim, spec))
+        unseen = unseen_members(candidates, dim, spec)
+        # Steady-state batches often bring no new member of a kind; numbering
+        # and writing are then skipped.
+        if not unseen.isEmpty():
+            wh.append_dim(spec, keyed_new_members(unseen, dim, spec))
     return candidates, int(plate_rows or 0)
 
 
