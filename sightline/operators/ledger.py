@@ -2,7 +2,7 @@
 
 Each row is one run: ``process_config_id`` 1 is a load, 2 a daily rollup and
 3 a monthly rollup; ``status`` 'SU' is success and 'ER' failure, anything else
-is unfinished.  Loads record their inclusive log-id range; rollups also record
+is unfinished ('PS' running, 'LR' loaded and waiting to be promoted).  Loads record their inclusive log-id range; rollups also record
 the date-key bounds they covered.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from sightline.sources.schemas import CTRL_PROCESS
 
 LOAD, DAILY, MONTHLY = 1, 2, 3
-SUCCESS, FAILURE, RUNNING = "SU", "ER", "PS"
+# Run states: success, failure, in progress, and loaded awaiting promotion.
+SUCCESS, FAILURE, RUNNING, LOADED = "SU", "ER", "PS", "LR"
 LEDGER_COLUMNS = [f.name for f in CTRL_PROCESS.fields]
 BOUND_COLUMNS = ["start_log_id", "end_log_id", "start_date_key", "end_date_key"]
 

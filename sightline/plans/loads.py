@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sightline.functions.keys import UNKNOWN_KEY
 from sightline.operators.dimensions import LOCATION, PLATE, hot_match_keys, keyed_new_members, member_candidates, unseen_members
 from sightline.operators.facts import extract_batch, key_batch, load_facts
-from sightline.operators.ledger import FAILURE, LOAD, RUNNING, SUCCESS, next_batch_range
+from sightline.operators.ledger import FAILURE, LOAD, LOADED, RUNNING, SUCCESS, next_batch_range
 from sightline.plans.runs import SKIPPED, RunResult, StepHook, step
 from sightline.plans.warehouse import Warehouse
 
@@ -55,6 +55,21 @@ def unknown_key_counts(facts: DataFrame) -> dict:
     return {k: int(row[k]) for k in ("date", "plate", "location")}
 
 
+def abandon_stale_loads(wh: Warehouse) -> list[int]:
+    """Mark load runs still 'running' as failed, hiding their partial facts.
+
+    With one writer per warehouse, a load that is still recorded as running
+    when the next one starts was lost with its driver.  Runs loaded and
+    waiting for promotion are left alone.
+    """
+    stale = [r["id"] for r in wh.read_ledger().where(
+        (F.col("process_config_id") == LOAD) & (F.col("status") == RUNNING)).select("id").collect()]
+    for run_id in stale:
+        row = wh.read_ledger().where(F.col("id") == run_id).collect()[0]
+        wh.record_run(run_id, LOAD, FAILURE, row["start_log_id"], row["end_log_id"], created_at=row["created_at"])
+    return stale
+
+
 def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_log_id: int | None,
                process_id: int | None = None, after_step: StepHook = None,
                stream: tuple[str, int] | None = None, promote: bool = True) -> RunResult:
@@ -68,6 +83,7 @@ def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_lo
     ``stream`` = (stream name, micro-batch id) records which micro-batch the
     run serves, so a replayed micro-batch is recognized.
     """
+    abandon_stale_loads(wh)
     pid = int(process_id) if process_id is not None else wh.next_run_id()
     started = wh.clock()
     wh.record_run(pid, LOAD, RUNNING, start_log_id, end_log_id, created_at=started)
@@ -85,7 +101,8 @@ def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_lo
         step(after_step, "facts")
         unknown = unknown_key_counts(wh.read_run_facts(pid))
         if not promote:
-            return RunResult(LOAD, RUNNING, pid, start_log_id, end_log_id, unknown_keys=unknown)
+            wh.record_run(pid, LOAD, LOADED, start_log_id, end_log_id, created_at=started)
+            return RunResult(LOAD, LOADED, pid, start_log_id, end_log_id, unknown_keys=unknown)
         wh.record_run(pid, LOAD, SUCCESS, start_log_id, end_log_id, created_at=started)
     except Exception:
         wh.record_run(pid, LOAD, FAILURE, start_log_id, end_log_id, created_at=started)

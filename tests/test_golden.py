@@ -109,3 +109,22 @@ def test_daily_replace_drops_emptied_days(golden):
     loads.rollback_load(golden, run_id)
     refresh.run_rollup(golden, 2, (None, None, 20150929, 20151001))
     assert golden.read_daily().count() == 0
+
+
+def test_a_lost_load_is_hidden_by_the_next_one(golden):
+    from sightline.operators.facts import extract_batch, key_batch, load_facts
+    from sightline.operators.dimensions import LOCATION, PLATE
+
+    loads.load_range(golden, 1, 6)
+    # A run that wrote facts and then lost its driver: started, never finished.
+    golden.record_run(50, 1, "PS", 7, 11)
+    batch = extract_batch(golden.read_log(), 7, 11)
+    keyed = key_batch(batch, golden.read_dim_date(), golden.read_dim(PLATE), golden.read_dim(LOCATION))
+    golden.append_facts(load_facts(keyed, 50))
+    assert golden.read_facts().where(F.col("process_id") == 50).count() == 4
+    loads.incremental_load(golden)
+    assert golden.read_facts().where(F.col("process_id") == 50).count() == 0
+    states = {r.id: r.status for r in golden.read_ledger().collect()}
+    assert states[50] == "ER"
+    facts = {r.log_id: (r.date_key, r.plate_key, r.location_key) for r in golden.read_facts().collect()}
+    assert facts == EXPECTED_KEYS
