@@ -8,17 +8,14 @@ all of its facts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sightline.catalog.common import REPORT_RUN_ID, history, inputs, report_time
+from sightline.catalog.common import CALENDAR, REPORT_RUN_ID, history, inputs, report_time
 from sightline.functions.calendar import CALENDAR_COLUMNS
 from sightline.operators import analytics as A
 from sightline.operators import facts as FA
 from sightline.operators import rollups as R
-from sightline.operators.dates import with_calendar_attributes, with_fiscal_attributes
+from sightline.operators.dates import date_dimension, with_calendar_attributes, with_fiscal_attributes
 from sightline.operators.dimensions import lookup_date_key as lookup_date
-from sightline.operators.dates import date_dimension
-from sightline.catalog.common import CALENDAR
 
 # Date-key windows and as-of days of the standard reports.
 DAILY_RANGE = (20251201, 20260131)
