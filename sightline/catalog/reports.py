@@ -105,48 +105,58 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings per ISO week, plate and location; year-end weeks stay whole."""
     h = history(spark, folder)
     return A.weekly_counts(h.facts, h.dim_date)
 
 
 def fiscal_quarter_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings and distinct known plates per fiscal quarter (offset six months) and location."""
     h = history(spark, folder)
     return A.fiscal_quarter_counts(h.facts, h.dim_date, 6)
 
 
 def weekday_weekend_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sightings per location split into weekday and weekend traffic."""
     h = history(spark, folder)
     return A.weekday_weekend_counts(h.facts, h.dim_date)
 
 
 def location_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and day: sightings, distinct known plates, unreadable or missing plates."""
     return A.location_daily_totals(history(spark, folder).facts)
 
 
 def distinct_plates_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct known plates per location and day."""
     return A.distinct_plates_daily(history(spark, folder).facts)
 
 
 def approx_distinct_plates_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated distinct known plates per location and day (within 5%, exact below 100)."""
     return A.approx_distinct_plates_daily(history(spark, folder).facts)
 
 
 def approx_distinct_plates_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-estimated distinct known plates per location and month, merged from day sketches."""
     h = history(spark, folder)
     return A.approx_distinct_plates_monthly(h.facts, h.dim_date)
 
 
 def top_plates_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most seen known plates per location and month, ranked."""
     h = history(spark, folder)
     return A.top_plates_monthly(h.facts, h.dim_date, h.dim_plate)
 
 
 def approx_top_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-hitter plates per month from one pass of a frequent-items sketch."""
     h = history(spark, folder)
     return A.approx_top_plates(h.facts, h.dim_date)
 
 
 def approx_daily_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location: approximate median, 90th and 99th percentile of a plate's daily sightings."""
     h = history(spark, folder)
     daily = R.daily_counts(h.facts, h.dim_date, h.dim_plate, *FULL_RANGE, REPORT_RUN_ID, report_time())
     return A.approx_daily_count_quantiles(daily)

@@ -84,15 +84,18 @@ def extract_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_batch_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The next load's id range from the log's high-water mark and the given ledger."""
     src = inputs(spark, folder)
     return L.next_batch_range(src.raw_logs(), src.ctrl_process())
 
 
 def last_success(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest successful run of each job kind in the given ledger."""
     return L.last_success(inputs(spark, folder).ctrl_process())
 
 
 def raw_log_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local day: rows and missing or empty plates, locations and images."""
     return profile(inputs(spark, folder).raw_logs())
 
 

@@ -10,15 +10,18 @@ from sightline.plans.ingest import ingest_captures as ingest
 
 
 def local_receive_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each upload request's local wall-clock receive second and local day."""
     return I.local_receive_time(inputs(spark, folder).captures(), ZONE)
 
 
 def image_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's stored image name, or '' when no file came."""
     src = inputs(spark, folder)
     return I.image_name(src.captures(), src.capture_files(), ZONE)
 
 
 def redelivered_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests delivered more than once and the spread of their arrivals."""
     return I.redelivered_captures(inputs(spark, folder).captures())
 
 
