@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sightline.catalog.common import CALENDAR, ZONE, history, inputs, loaded_mark, new_warehouse
 from sightline.catalog.reports import HISTORY_SQL
 from sightline.catalog.tables import MARK_SQL
+from sightline.operators.joins import checked_broadcast
 from sightline.operators.dimensions import LOCATION, PLATE
 from sightline.operators.facts import active_facts as select_active
 from sightline.operators.ledger import DAILY, LOAD, MONTHLY, needs_refresh as decide_refresh
@@ -248,7 +249,7 @@ def monthly_by_spelling(wh: Warehouse) -> DataFrame:
     """The monthly table with members named by their stored spellings."""
     monthly = wh.read_monthly()
     plates = wh.read_dim(PLATE).select("plate_key", F.col("plate_number").alias("_plate"))
-    locations = F.broadcast(wh.read_dim(LOCATION).select("location_key", "location_id"))
+    locations = checked_broadcast(wh.read_dim(LOCATION).select("location_key", "location_id"))
     named = monthly.join(plates, "plate_key", "left").join(locations, "location_key", "left")
     return named.groupBy("calendar_year_month", F.col("_plate").alias("plate_number"), "location_id").agg(
         F.sum("counts").cast("bigint").alias("counts")

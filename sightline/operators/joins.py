@@ -1,4 +1,12 @@
-"""Size-checked broadcasts and skew-safe lookups."""
+"""Size-checked broadcasts and skew-safe lookups.
+
+Broadcast policy: a side is broadcast only when its size is bounded.  Tables
+bounded by construction are broadcast directly: the calendar (one row per
+day), ledger runs and stream claims (one row per run), rollup period owners
+(one row per day or month) and hot-key lists (at most ``1 / HOT_SHARE`` rows).
+Dimensions grow with the data, so they go through ``checked_broadcast`` and
+fall back to a shuffle (salted for hot keys) above ``BROADCAST_MAX_ROWS``.
+"""
 
 from __future__ import annotations
 
