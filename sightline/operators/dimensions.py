@@ -78,16 +78,19 @@ def member_candidates(batch: DataFrame, specs: list[DimensionSpec], id_col: str
     )
 
 
-def unseen_members(candidates: DataFrame, dim: DataFrame | None, spec: DimensionSpec) -> DataFrame:
+def unseen_members(candidates: DataFrame, dim: DataFrame | None, spec: DimensionSpec,
+                   broadcast: bool | None = None) -> DataFrame:
     """Candidates of one kind whose match key no stored member has.
 
     Columns: match_key, the spelling under the dimension's name column, and
-    first_log_id.  ``dim=None`` stands for an empty dimension.
+    first_log_id.  ``dim=None`` stands for an empty dimension.  ``broadcast``
+    passes an already checked size decision; by default the size is checked.
     """
     mine = candidates.where(F.col("kind") == spec.kind)
     if dim is not None:
         known = canonical_members(dim, spec).select("match_key")
-        mine = mine.join(checked_broadcast(known, dim), "match_key", "left_anti")
+        side = checked_broadcast(known, dim) if broadcast is None else (F.broadcast(known) if broadcast else known)
+        mine = mine.join(side, "match_key", "left_anti")
     return mine.select("match_key", F.col("spelling").alias(spec.name), "first_log_id")
 
 
@@ -96,6 +99,12 @@ def new_members(batch: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFr
     return unseen_members(member_candidates(batch, [spec]), dim, spec)
 
 
+def dimension_stats(dim: DataFrame, spec: DimensionSpec) -> tuple[int, int]:
+    """Stored row count and largest key (0 when empty), in one aggregate."""
+    row = dim.agg(F.count(F.lit(1)), F.max(spec.key)).collect()[0]
+    return int(row[0]), int(row[1] or 0)
+
+
 def max_key(dim: DataFrame | None, spec: DimensionSpec) -> int:
     """The largest stored surrogate key, 0 for an empty dimension."""
     if dim is None:

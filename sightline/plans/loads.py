@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.keys import UNKNOWN_KEY
-from sightline.operators.dimensions import LOCATION, PLATE, hot_match_keys, keyed_new_members, member_candidates, unseen_members
+from sightline.operators.dimensions import (
+    LOCATION, PLATE, dimension_stats, hot_match_keys, member_candidates, unseen_members,
+)
+from sightline.operators.joins import BROADCAST_MAX_ROWS
+from sightline.operators.numbering import number_in_order
 from sightline.operators.facts import extract_batch, key_batch, load_facts
 from sightline.operators.ledger import FAILURE, LOAD, LOADED, RUNNING, SUCCESS, next_batch_range
 from sightline.plans.runs import SKIPPED, RunResult, StepHook, step
@@ -38,11 +42,12 @@ def grow_dimensions(wh: Warehouse, batch: DataFrame) -> tuple[DataFrame, int]:
     plate_rows = candidates.where(F.col("kind") == PLATE.kind).agg(F.sum("rows")).collect()[0][0]
     for spec in (PLATE, LOCATION):
         dim = wh.read_dim(spec)
-        unseen = unseen_members(candidates, dim, spec)
+        rows, top = dimension_stats(dim, spec)
+        unseen = unseen_members(candidates, dim if rows else None, spec, broadcast=rows <= BROADCAST_MAX_ROWS)
         # Steady-state batches often bring no new member of a kind; numbering
         # and writing are then skipped.
         if not unseen.isEmpty():
-            wh.append_dim(spec, keyed_new_members(unseen, dim, spec))
+            wh.append_dim(spec, number_in_order(unseen, ["match_key"], spec.key, top))
     return candidates, int(plate_rows or 0)
 
 

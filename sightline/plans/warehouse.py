@@ -85,7 +85,8 @@ class Warehouse:
         Tables that nothing has written yet read as empty.
         """
         wh = cls(spark, root, log_sources, zone)
-        write_table(date_dimension(spark, calendar[0], calendar[1], fiscal_offset), wh.path("dim_date"), "append")
+        # One row per day: a single file is plenty.
+        write_table(date_dimension(spark, calendar[0], calendar[1], fiscal_offset).coalesce(1), wh.path("dim_date"))
 
         if dim_plate is not None:
             write_table(dim_plate.select("plate_key", "plate_number"), wh.path("dim_plate"))
