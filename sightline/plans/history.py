@@ -19,6 +19,7 @@ from sightline.operators.dimensions import (
     LOCATION, PLATE, hot_match_keys, keyed_new_members, member_candidates, unseen_members,
 )
 from sightline.operators.facts import key_batch, load_facts
+from sightline.session import materialize
 
 
 @dataclass
@@ -33,7 +34,7 @@ def keyed_history(raw: DataFrame, calendar: tuple[str, str], fiscal_offset: int
                   process_id: int = 1) -> History:
     """Facts of the whole log, all active, keyed as one load into an empty warehouse."""
     dim_date = date_dimension(raw.sparkSession, calendar[0], calendar[1], fiscal_offset)
-    candidates = member_candidates(raw, [PLATE, LOCATION]).checkpoint(eager=True)
+    candidates = materialize(member_candidates(raw, [PLATE, LOCATION]), "candidates")
     plate_rows = int(candidates.where(F.col("kind") == PLATE.kind).agg(F.sum("rows")).collect()[0][0] or 0)
     dims = {}
     for spec in (PLATE, LOCATION):

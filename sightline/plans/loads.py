@@ -22,6 +22,7 @@ from sightline.operators.facts import extract_batch, key_batch, load_facts
 from sightline.operators.ledger import FAILURE, LOAD, LOADED, RUNNING, SUCCESS, next_batch_range
 from sightline.plans.runs import SKIPPED, RunResult, StepHook, step
 from sightline.plans.warehouse import Warehouse
+from sightline.session import materialize
 
 
 def next_range(wh: Warehouse) -> tuple[int, int] | None:
@@ -33,12 +34,12 @@ def next_range(wh: Warehouse) -> tuple[int, int] | None:
 def grow_dimensions(wh: Warehouse, batch: DataFrame) -> tuple[DataFrame, int]:
     """Append every unseen plate and location of ``batch`` to the dimensions.
 
-    Returns the batch's member candidates (checkpointed: they also identify
+    Returns the batch's member candidates (materialized: they also identify
     hot keys) and the number of rows with a plate.
     """
-    # Checkpointed in the shared folder: it feeds both dimensions and the
-    # hot-key lists, and survives the loss of an executor.
-    candidates = member_candidates(batch, [PLATE, LOCATION]).checkpoint(eager=True)
+    # Written once to the shared scratch folder: it feeds both dimensions and
+    # the hot-key lists, and survives the loss of an executor.
+    candidates = materialize(member_candidates(batch, [PLATE, LOCATION]), "candidates")
     plate_rows = candidates.where(F.col("kind") == PLATE.kind).agg(F.sum("rows")).collect()[0][0]
     for spec in (PLATE, LOCATION):
         dim = wh.read_dim(spec)

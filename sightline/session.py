@@ -62,3 +62,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the scratch root for one run's tables."""
     root = scratch_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the scratch root and read it back.
+
+    This cuts the lineage like a checkpoint, computes ``df`` once (an eager
+    RDD checkpoint computes it twice), and the table survives the loss of an
+    executor because the scratch root is shared.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
