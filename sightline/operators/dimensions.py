@@ -8,6 +8,7 @@ key, the smallest key wins every lookup, so a lookup never multiplies rows.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -139,7 +140,8 @@ def hot_match_keys(candidates: DataFrame, spec: DimensionSpec, batch_rows: int)
 
     At most ``1 / HOT_SHARE`` keys qualify, so the result may be broadcast.
     """
-    threshold = max(int(batch_rows * HOT_SHARE), 1)
+    # ceil keeps the bound exact: at most batch_rows / threshold <= 1 / HOT_SHARE keys.
+    threshold = max(math.ceil(batch_rows * HOT_SHARE), 1)
     return candidates.where((F.col("kind") == spec.kind) & (F.col("rows") >= threshold)).select(
         F.col("match_key").alias("_mk")
     )
