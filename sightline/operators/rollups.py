@@ -73,6 +73,11 @@ def two_month_bounds(facts: DataFrame, dim_date: DataFrame, as_of: str | dt.date
     return date_range_bounds(facts, dim_date, *two_month_window(as_of))
 
 
+def _wall_clock(value: dt.datetime):
+    """A local wall-clock literal, independent of the session's time zone."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _plate_names(dim_plate: DataFrame) -> DataFrame:
     return checked_broadcast(dim_plate.select("plate_key", "plate_number"))
 
@@ -105,7 +110,7 @@ def label_daily(counts: DataFrame, dim_date: DataFrame, dim_plate: DataFrame, pr
         "plate_number",
         F.col("location_key").cast("bigint"),
         F.col("counts").cast("bigint"),
-        F.lit(run_time).cast("timestamp_ntz").alias("dt_last_changed"),
+        _wall_clock(run_time).alias("dt_last_changed"),
         F.lit(int(process_id)).cast("bigint").alias("process_id"),
         F.lit(True).alias("is_active"),
     )
@@ -134,7 +139,7 @@ def monthly_counts(facts: DataFrame, dim_date: DataFrame, dim_plate: DataFrame,
         "plate_number",
         F.col("location_key").cast("bigint"),
         F.col("counts").cast("bigint"),
-        F.lit(run_time).cast("timestamp_ntz").alias("dt_last_changed"),
+        _wall_clock(run_time).alias("dt_last_changed"),
         F.lit(int(process_id)).cast("bigint").alias("process_id"),
         F.lit(True).alias("is_active"),
     )

@@ -1,5 +1,7 @@
 """Approximate reports against exact brute-force answers on the same facts."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from sightline.catalog import reports
@@ -49,7 +51,7 @@ def test_heavy_hitters_bounds(spark, odd):
 
 def test_daily_count_quantiles_rank_bounds(spark, odd):
     h = history(spark, odd)
-    daily = R.daily_counts(h.facts, h.dim_date, h.dim_plate, 20250501, 20260131, 1, R._date("2026-01-31"))
+    daily = R.daily_counts(h.facts, h.dim_date, h.dim_plate, 20250501, 20260131, 1, dt.datetime(2026, 1, 31))
     values = {}
     for r in daily.where(F.col("plate_key") != -100).select("location_key", "counts").collect():
         values.setdefault(r[0], []).append(r[1])
