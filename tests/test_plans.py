@@ -43,3 +43,12 @@ def test_rollup_input_prunes_month_partitions(spark, small):
     df = active_facts(wh.read_facts(keep_month_key=True), 20251101, 20251130)
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(month_key" in plan and "202511" in plan
+
+
+@pytest.mark.parametrize("name", [
+    "daily_counts", "monthly_counts", "weekly_counts", "top_plates_monthly", "location_daily_totals",
+    "distinct_plates_daily", "weekday_weekend_counts", "fiscal_quarter_counts",
+])
+def test_no_single_partition_stage_in_grouped_reports(spark, small, name):
+    plan = plan_of(getattr(reports, name)(spark, small))
+    assert "SinglePartition" not in plan
