@@ -34,7 +34,7 @@ MONTHLY_BACKFILL_AS_OF = "2025-07-10"
 
 
 def log_bounds(wh: Warehouse) -> tuple[int, int]:
-    row = wh.read_log().agg(F.min("id"), F.max("id")).collect()[0]
+    row = wh.log_id_bounds().agg(F.min("id"), F.max("id")).collect()[0]
     return int(row[0]), int(row[1])
 
 

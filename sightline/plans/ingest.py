@@ -11,7 +11,7 @@ from sightline.plans.warehouse import Warehouse
 
 def log_high_water(wh: Warehouse) -> int:
     """The largest id in the log, 0 when it is empty."""
-    value = wh.read_log().agg(F.max("id")).collect()[0][0]
+    value = wh.log_id_bounds().agg(F.max("id")).collect()[0][0]
     return int(value or 0)
 
 

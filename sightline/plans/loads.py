@@ -27,7 +27,7 @@ from sightline.session import materialize
 
 def next_range(wh: Warehouse) -> tuple[int, int] | None:
     """The next load's inclusive id range from the log and ledger, or None."""
-    rows = next_batch_range(wh.read_log(), wh.read_ledger()).collect()
+    rows = next_batch_range(wh.log_id_bounds(), wh.read_ledger()).collect()
     return None if not rows else (int(rows[0]["start_log_id"]), int(rows[0]["end_log_id"]))
 
 
@@ -157,7 +157,7 @@ def promote_load(wh: Warehouse, process_id: int) -> None:
 
 def full_history_load(wh: Warehouse, process_id: int | None = None) -> RunResult:
     """Load the entire log into an empty warehouse in one run."""
-    bounds = wh.read_log().agg(F.min("id"), F.max("id")).collect()[0]
+    bounds = wh.log_id_bounds().agg(F.min("id"), F.max("id")).collect()[0]
     if bounds[0] is None:
         return RunResult(LOAD, SKIPPED)
     return load_range(wh, int(bounds[0]), int(bounds[1]), process_id)
@@ -170,7 +170,7 @@ def staged_catch_up(wh: Warehouse, cut_points: list[int]) -> list[RunResult]:
     by run and earlier keys never change.
     """
     results = []
-    lo_hi = wh.read_log().agg(F.min("id"), F.max("id")).collect()[0]
+    lo_hi = wh.log_id_bounds().agg(F.min("id"), F.max("id")).collect()[0]
     if lo_hi[0] is None:
         return results
     start, last = int(lo_hi[0]), int(lo_hi[1])

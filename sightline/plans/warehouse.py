@@ -175,6 +175,26 @@ class Warehouse:
             log = read_table(self.spark, source, S.RAW_LOGS).unionByName(log)
         return log
 
+    def log_id_bounds(self) -> DataFrame:
+        """Small table of ids that holds the log's smallest and largest id.
+
+        Each log source contributes its own min and max, a plain aggregate
+        that reads only the id column (and that a V2 Parquet reader with
+        aggregate pushdown answers from file footers); appended segments
+        contribute the first and last ids their commit rows recorded.  So
+        finding the high-water mark never reads more than the id column.
+        """
+        parts = [
+            read_table(self.spark, source, S.RAW_LOGS).agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+            for source in self.log_sources
+        ]
+        parts.append(self._read("log_segments", LOG_SEGMENTS).select(
+            F.col("first_id").alias("lo"), F.col("last_id").alias("hi")))
+        both = parts[0]
+        for part in parts[1:]:
+            both = both.unionByName(part)
+        return both.select(F.explode(F.array("lo", "hi")).alias("id")).where(F.col("id").isNotNull())
+
     def append_log_segment(self, rows: DataFrame, segment: int) -> None:
         write_table(rows.withColumn("segment", F.lit(int(segment)).cast("bigint")), self.path("raw_logs"),
                     partition_by=["segment"], sort_within=["id"])
