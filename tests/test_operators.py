@@ -137,3 +137,18 @@ def test_trailing_window_crosses_month_ends(as_of, window):
 def test_two_month_window_crosses_year_end():
     lo, hi = rollups.two_month_window("2026-01-15")
     assert (lo.isoformat(), hi.isoformat()) == ("2025-12-01", "2026-01-31")
+
+
+# Plate-like text for the match-key property: ASCII, digits, separators, a
+# no-break space, tabs, Vietnamese letters and a combining mark.
+MATCH_ALPHABET = "abcXYZ019-.  \tđĐơƯếỗ́ß"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=MATCH_ALPHABET, max_size=12), min_size=1, max_size=30))
+def test_match_key_is_upper_case_without_trailing_spaces(spark, texts):
+    from sightline.functions.keys import match_key
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.k for r in df.select("t", match_key("t").alias("k")).collect()}
+    assert got == {t: t.rstrip(" ").upper() for t in texts}
