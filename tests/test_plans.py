@@ -52,3 +52,16 @@ def test_rollup_input_prunes_month_partitions(spark, small):
 def test_no_single_partition_stage_in_grouped_reports(spark, small, name):
     plan = plan_of(getattr(reports, name)(spark, small))
     assert "SinglePartition" not in plan
+
+
+def test_rollup_read_prunes_superseded_runs(spark, small):
+    from sightline.plans import refresh
+
+    wh = new_warehouse(spark, "plan-rollup", small)
+    loads.full_history_load(wh)
+    refresh.refresh_daily(wh, "2026-01-30")
+    refresh.refresh_daily(wh, "2026-01-30", force=True)
+    df = wh.read_daily()
+    plan = plan_of(df)
+    assert "dynamicpruningexpression(process_id" in plan
+    assert df.select("process_id").distinct().count() == 1
