@@ -49,3 +49,35 @@ def test_replayed_micro_batch_is_skipped(spark, scratch):
     handle(batch, 0)
     assert wh.read_facts().count() == 6
     assert wh.read_ledger().where(F.col("process_config_id") == 1).count() == 1
+
+
+def test_capture_stream_appends_each_delivery_once(spark, scratch):
+    import datetime as dt
+
+    from sightline.sources.schemas import CAPTURE_FILES, CAPTURES
+    from sightline.streaming.ingest import start_capture_stream
+
+    utc = dt.timezone.utc
+    # Made-up upload requests for the test; request 2 is delivered twice.
+    waves = [
+        [(1, "51A-111", None, "G1", dt.datetime(2015, 9, 30, 1, 0, 0, tzinfo=utc)),
+         (2, "30B-222", "x", "G2", dt.datetime(2015, 9, 30, 2, 0, 0, tzinfo=utc))],
+        [(2, "30B-222", "x", "G2", dt.datetime(2015, 9, 30, 2, 0, 0, tzinfo=utc)),
+         (3, None, None, None, dt.datetime(2015, 9, 30, 17, 0, 0, tzinfo=utc))],
+    ]
+    log = f"{scratch}/log"
+    spark.createDataFrame(GOLDEN_ROWS, RAW_LOGS).write.parquet(log)
+    wh = Warehouse.create(spark, f"{scratch}/wh", CALENDAR, log_sources=[log])
+    files = spark.createDataFrame([(1, 1, b"a"), (3, 1, b"b")], CAPTURE_FILES)
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
+    for wave in waves:
+        spark.createDataFrame(wave, CAPTURES).coalesce(1).write.mode("append").parquet(landing)
+        query = start_capture_stream(spark, wh, landing, files, checkpoint)
+        query.awaitTermination()
+        query.stop()
+    rows = wh.read_appended_log().collect()
+    assert len(rows) == 4
+    assert len({r.id for r in rows}) == 4 and min(r.id for r in rows) > 11
+    images = {r.image for r in rows}
+    assert "G1-51A-111-20150930080000.jpg" in images and "--20151001000000.jpg" in images
+    assert wh.read_log().count() == len(GOLDEN_ROWS) + 4
