@@ -20,12 +20,11 @@ from sightline.operators.dimensions import PLATE
 from sightline.operators.facts import active_facts
 from sightline.operators.ledger import DAILY, FAILURE, MONTHLY, RUNNING, SUCCESS, needs_refresh
 from sightline.operators.rollups import (
-    daily_counts, date_range_bounds, label_daily, monthly_counts, touched_months, trailing_days_window,
+    daily_counts, date_range_bounds, label_daily, monthly_counts, trailing_days_window,
     two_month_window,
 )
 from sightline.plans.runs import SKIPPED, RunResult, StepHook, step
-from sightline.plans.warehouse import ROLLUPS, Warehouse
-from sightline.sources.tables import write_table
+from sightline.plans.warehouse import Warehouse
 
 
 def _bounds_row(row) -> tuple:
@@ -72,7 +71,7 @@ def run_rollup(wh: Warehouse, config_id: int, bounds: tuple, process_id: int | N
             wh.append_rollup(DAILY, fresh, periods, pid)
         else:
             fresh = monthly_counts(facts, dim_date, dim_plate, lo_key, hi_key, pid, started)
-            write_monthly(wh, fresh, pid)
+            wh.append_monthly_run(fresh, pid)
         step(after_step, "rows")
         wh.record_run(pid, config_id, SUCCESS, lo_log, hi_log, lo_key, hi_key, created_at=started)
     except Exception:
@@ -81,16 +80,6 @@ def run_rollup(wh: Warehouse, config_id: int, bounds: tuple, process_id: int | N
     return RunResult(config_id, SUCCESS, pid, lo_log, hi_log, lo_key, hi_key)
 
 
-def write_monthly(wh: Warehouse, fresh: DataFrame, process_id: int) -> None:
-    """Write monthly rows, then claim the months they cover (read back, pruned)."""
-    table, period_table, schema, period_schema, _ = ROLLUPS[MONTHLY]
-    write_table(fresh.select(*[f.name for f in schema.fields]), wh.path(table), partition_by=["process_id"],
-                sort_within=["calendar_year_month"])
-    months = touched_months(wh.read_run_rollup(MONTHLY, process_id), process_id)
-    write_table(months.withColumn("process_id", F.lit(int(process_id)).cast("bigint")), wh.path(period_table),
-                partition_by=["process_id"])
-
-
 def refresh_daily(wh: Warehouse, as_of: str | dt.date, start: str | dt.date | None = None,
                   end: str | dt.date | None = None, force: bool = False, process_id: int | None = None,
                   after_step: StepHook = None) -> RunResult:

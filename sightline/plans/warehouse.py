@@ -260,6 +260,19 @@ class Warehouse:
         write_table(marks.select(*[f.name for f in period_schema.fields]), self.path(period_table),
                     partition_by=["process_id"])
 
+    def append_monthly_run(self, rows: DataFrame, process_id: int) -> None:
+        """Write one monthly run's rows, then claim the months they cover.
+
+        The months are read back from the run's own partition (pruned), so the
+        counts are computed once.
+        """
+        table, period_table, schema, period_schema, _ = ROLLUPS[MONTHLY]
+        write_table(rows.select(*[f.name for f in schema.fields]), self.path(table), partition_by=["process_id"],
+                    sort_within=["calendar_year_month"])
+        months = self.read_run_rollup(MONTHLY, process_id).select("calendar_year_month").distinct()
+        write_table(months.withColumn("process_id", F.lit(int(process_id)).cast("bigint")),
+                    self.path(period_table), partition_by=["process_id"])
+
     def read_run_rollup(self, config_id: int, process_id: int) -> DataFrame:
         table, _, schema, _, _ = ROLLUPS[config_id]
         return self._read(table, schema).where(F.col("process_id") == int(process_id))
