@@ -17,8 +17,8 @@ from sightline.sources.tables import read_table, write_table
 
 
 def _batch_above_mark(spark: SparkSession, folder: str) -> DataFrame:
-    src = inputs(spark, folder)
-    return extract(src.raw_logs(), loaded_mark(spark, folder) + 1, 2**62)
+    """Every log row above the ledger's high-water mark."""
+    return inputs(spark, folder).raw_logs().where(F.col("id") > loaded_mark(spark, folder)).select(*RAW_COLUMNS)
 
 
 def lookup_plate_key(spark: SparkSession, folder: str) -> DataFrame:

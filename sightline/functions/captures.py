@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "Asia/Ho_Chi_Minh"
@@ -12,16 +12,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def local_wall_clock(spark: SparkSession, received_at: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+def local_wall_clock(received_at: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """A UTC instant as the local wall-clock time of ``zone``, whole seconds.
 
-    Truncation (not rounding) happens on the instant; the conversion then goes
-    from the session's zone, in which Spark renders instants, to ``zone``, so
-    the result does not depend on the session setting.
+    The UTC wall clock is counted up from the instant's epoch seconds and then
+    converted, so the session's time zone, whose clock may skip or repeat an
+    hour, plays no part.
     """
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    whole = F.date_trunc("second", _col(received_at)).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(session_zone), F.lit(zone), whole)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = epoch + F.make_dt_interval(secs=F.unix_seconds(_col(received_at)))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def image_file_name(location: Column | str, plate: Column | str, created_at: Column | str, has_file: Column) -> Column:

@@ -11,7 +11,7 @@ from sightline.operators.numbering import number_in_order
 
 def local_receive_time(captures: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Each request's local wall-clock receive second and local day."""
-    created = local_wall_clock(captures.sparkSession, "received_at", zone)
+    created = local_wall_clock("received_at", zone)
     return captures.select("capture_id", "received_at", created.alias("created_at")).withColumn(
         "local_date", F.to_date("created_at")
     )
@@ -24,7 +24,7 @@ def capture_ids_with_files(files: DataFrame) -> DataFrame:
 
 def with_image_names(captures: DataFrame, files: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Captures with local ``created_at``, ``has_file`` and the stored image name."""
-    created = local_wall_clock(captures.sparkSession, "received_at", zone)
+    created = local_wall_clock("received_at", zone)
     df = captures.withColumn("created_at", created).join(capture_ids_with_files(files), "capture_id", "left")
     df = df.withColumn("has_file", F.coalesce(F.col("has_file"), F.lit(False)))
     return df.withColumn("image", image_file_name("location", "plate", "created_at", F.col("has_file")))
@@ -61,7 +61,7 @@ def attach_images(captures: DataFrame, files: DataFrame, zone: str = DEFAULT_ZON
     join reuses that partitioning.
     """
     last_file = files.groupBy("capture_id").agg(F.max_by("content", "ordinal").alias("content"))
-    created = local_wall_clock(captures.sparkSession, "received_at", zone)
+    created = local_wall_clock("received_at", zone)
     named = captures.select(
         "capture_id", "received_at",
         image_file_name("location", "plate", created, F.lit(True)).alias("image"),

@@ -66,7 +66,7 @@ def needs_refresh(bounds: DataFrame, runs: DataFrame, config_id: int, force: boo
 
     ``refresh`` is false when all four bounds are NULL, or when each equals,
     NULL-safely, the same field of that kind's last successful run; ``force``
-    makes it true unless there is nothing to count.  The join is on the kind,
+    makes it true in any case.  The join is on the kind,
     between one fresh row and at most one ledger row.
     """
     last = last_success(runs).where(F.col("process_config_id") == config_id).select(
@@ -81,7 +81,7 @@ def needs_refresh(bounds: DataFrame, runs: DataFrame, config_id: int, force: boo
     for c in BOUND_COLUMNS:
         all_null = all_null & F.col(c).isNull()
         unchanged = unchanged & F.col(c).eqNullSafe(F.col(f"_last_{c}"))
-    refresh = ~all_null & (F.lit(bool(force)) | ~unchanged)
+    refresh = F.lit(bool(force)) | (~all_null & ~unchanged)
     return joined.select(
         F.col("_cfg").cast("int").alias("process_config_id"), *BOUND_COLUMNS, refresh.alias("refresh")
     )

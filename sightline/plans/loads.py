@@ -106,6 +106,9 @@ def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_lo
         wh.append_facts(load_facts(keyed, pid))
         step(after_step, "facts")
         unknown = unknown_key_counts(wh.read_run_facts(pid))
+        # A load that started meanwhile has marked this one as lost and may serve the same rows.
+        if wh.read_ledger().where(F.col("id") == pid).collect()[0]["status"] != RUNNING:
+            raise RuntimeError(f"load run {pid} was given up for a later one; its facts stay hidden")
         if not promote:
             wh.record_run(pid, LOAD, LOADED, start_log_id, end_log_id, created_at=started)
             return RunResult(LOAD, LOADED, pid, start_log_id, end_log_id, unknown_keys=unknown)

@@ -38,13 +38,19 @@ def decide(wh: Warehouse, config_id: int, start: dt.date, end: dt.date, force: b
     return needs_refresh(bounds, wh.read_ledger(), config_id, force).collect()[0]
 
 
+def _window_bounds(decision, window: tuple[dt.date, dt.date]) -> tuple:
+    """The bounds found, or the window's own days if it has no facts (left)."""
+    bounds = _bounds_row(decision)
+    return bounds if bounds[2] is not None else (None, None, *[int(day.strftime("%Y%m%d")) for day in window])
+
+
 def run_rollup(wh: Warehouse, config_id: int, bounds: tuple, process_id: int | None = None,
                after_step: StepHook = None, days: DataFrame | None = None,
                facts: DataFrame | None = None) -> RunResult:
     """Recount and replace the periods of one window as one run.
 
     ``bounds`` are the four ledger bounds; counts cover its date-key range.
-    ``days`` restricts a daily run to a set of calendar days (for streams).
+    ``days`` restricts a run to a set of calendar days (for streams).
     ``facts`` replaces the warehouse's facts as input, for example a subset
     when a rollup is rebuilt as of an earlier state.
     """
@@ -70,8 +76,12 @@ def run_rollup(wh: Warehouse, config_id: int, bounds: tuple, process_id: int | N
                 periods = days.select("date_key")
             wh.append_rollup(DAILY, fresh, periods, pid)
         else:
+            if days is not None:
+                facts = facts.join(F.broadcast(days.select("date_key").distinct()), "date_key", "left_semi")
             fresh = monthly_counts(facts, dim_date, dim_plate, lo_key, hi_key, pid, started)
-            wh.append_monthly_run(fresh, pid)
+            # Without facts in the window, its months are replaced by nothing.
+            window = dim_date.where(F.col("date_key").between(lo_key, hi_key)) if lo_log is None else None
+            wh.append_monthly_run(fresh, pid, emptied=window)
         step(after_step, "rows")
         wh.record_run(pid, config_id, SUCCESS, lo_log, hi_log, lo_key, hi_key, created_at=started)
     except Exception:
@@ -95,16 +105,17 @@ def refresh_daily(wh: Warehouse, as_of: str | dt.date, start: str | dt.date | No
     decision = decide(wh, DAILY, *window, force=force)
     if not decision["refresh"]:
         return RunResult(DAILY, SKIPPED, None, *_bounds_row(decision))
-    return run_rollup(wh, DAILY, _bounds_row(decision), process_id, after_step)
+    return run_rollup(wh, DAILY, _window_bounds(decision, window), process_id, after_step)
 
 
 def refresh_monthly(wh: Warehouse, as_of: str | dt.date, force: bool = False, process_id: int | None = None,
                     after_step: StepHook = None) -> RunResult:
     """The monthly job: last month and this month, whole; an earlier as-of backfills."""
-    decision = decide(wh, MONTHLY, *two_month_window(as_of), force=force)
+    window = two_month_window(as_of)
+    decision = decide(wh, MONTHLY, *window, force=force)
     if not decision["refresh"]:
         return RunResult(MONTHLY, SKIPPED, None, *_bounds_row(decision))
-    return run_rollup(wh, MONTHLY, _bounds_row(decision), process_id, after_step)
+    return run_rollup(wh, MONTHLY, _window_bounds(decision, window), process_id, after_step)
 
 
 def recover_rollup(wh: Warehouse, failed_process_id: int, process_id: int | None = None) -> RunResult:
@@ -141,7 +152,8 @@ def refresh_months(wh: Warehouse, months: DataFrame, process_id: int | None = No
     bounds = date_range_bounds(facts, wh.read_dim_date(), first, last).collect()[0]
     if bounds["start_date_key"] is None:
         return RunResult(MONTHLY, SKIPPED)
-    return run_rollup(wh, MONTHLY, _bounds_row(bounds), process_id)
+    days = wh.read_dim_date().join(F.broadcast(months.distinct()), "calendar_year_month", "left_semi")
+    return run_rollup(wh, MONTHLY, _bounds_row(bounds), process_id, days=days)
 
 
 __all__ = ["refresh_daily", "refresh_monthly", "recover_rollup", "refresh_days", "refresh_months", "run_rollup"]

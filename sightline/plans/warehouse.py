@@ -18,7 +18,6 @@ One writer per warehouse is assumed; a scheduler enforces that.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,7 +123,9 @@ class Warehouse:
                    start_date_key=None, end_date_key=None, created_at: dt.datetime | None = None) -> None:
         """Append one state of a run to the ledger; the latest state wins on read."""
         now = self.clock()
-        revision = time.time_ns()
+        # Counted up per run, so that a clock set back can't revive an earlier state.
+        latest = self._read("ctrl_process", STORED_LEDGER).where(F.col("id") == int(run_id)).agg(F.max("revision")).collect()[0][0]
+        revision = int(latest or 0) + 1
         row = (int(run_id), int(config_id), status,
                None if start_log_id is None else int(start_log_id),
                None if end_log_id is None else int(end_log_id),
@@ -260,16 +261,18 @@ class Warehouse:
         write_table(marks.select(*[f.name for f in period_schema.fields]), self.path(period_table),
                     partition_by=["process_id"])
 
-    def append_monthly_run(self, rows: DataFrame, process_id: int) -> None:
+    def append_monthly_run(self, rows: DataFrame, process_id: int, emptied: DataFrame | None = None) -> None:
         """Write one monthly run's rows, then claim the months they cover.
 
         The months are read back from the run's own partition (pruned), so the
-        counts are computed once.
+        counts are computed once.  ``emptied`` adds months that have no facts left.
         """
         table, period_table, schema, period_schema, _ = ROLLUPS[MONTHLY]
         write_table(rows.select(*[f.name for f in schema.fields]), self.path(table), partition_by=["process_id"],
                     sort_within=["calendar_year_month"])
         months = self.read_run_rollup(MONTHLY, process_id).select("calendar_year_month").distinct()
+        if emptied is not None:
+            months = months.unionByName(emptied.select("calendar_year_month")).distinct()
         write_table(months.withColumn("process_id", F.lit(int(process_id)).cast("bigint")),
                     self.path(period_table), partition_by=["process_id"])
 
@@ -320,13 +323,13 @@ class Warehouse:
         row = (stream, int(batch_id), int(process_id))
         write_table(self.spark.createDataFrame([row], STREAM_CLAIMS).coalesce(1), self.path("stream_claims"))
 
-    def stream_batch_done(self, stream: str, batch_id: int, config_id: int = LOAD) -> bool:
-        """True when a successful run already handled this micro-batch."""
+    def stream_batch_run(self, stream: str, batch_id: int, config_id: int = LOAD) -> int | None:
+        """The successful run that handled this micro-batch already, if any."""
         claims = self._read("stream_claims", STREAM_CLAIMS).where(
             (F.col("stream") == stream) & (F.col("batch_id") == int(batch_id))
         )
         good = self.run_ids(config_id, (SUCCESS,)).select("process_id")
-        return claims.join(good, "process_id", "left_semi").limit(1).count() > 0
+        return claims.join(good, "process_id", "left_semi").agg(F.max("process_id")).collect()[0][0]
 
 
 __all__ = ["Warehouse", "STORED_FACTS", "DAILY", "MONTHLY", "LOAD"]

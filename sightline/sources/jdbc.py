@@ -42,8 +42,8 @@ def read_log_from_database(spark: SparkSession, url: str, table: str = "raw_logs
         .option("fetchsize", 10000)
         .load()
     )
-    # Typed as the log is declared; lenient input text becomes NULL, not an error.
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_LOGS.fields])
+    # Typed as the log is declared; a value that doesn't fit its type stops the import.
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_LOGS.fields])
 
 
 def import_log_from_database(spark: SparkSession, url: str, target: str, table: str = "raw_logs",

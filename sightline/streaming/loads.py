@@ -9,7 +9,8 @@ whatever its date and its day is recounted from all facts of that day.
 Event-time watermarks are not used: they would drop late rows that the
 warehouse must keep.  The checkpoint records which micro-batches completed;
 a micro-batch replayed after a failure is recognized by the run it already
-committed and is skipped, so every log row becomes exactly one fact.
+committed and isn't loaded again, so every log row becomes exactly one fact.
+Its recounts are repeated, as the failure may have come between load and recount.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ def log_batch_handler(wh: Warehouse, stream_name: str, recount_days: bool = Fals
     """The ``foreachBatch`` function that loads one micro-batch as one run."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if wh.stream_batch_done(stream_name, batch_id):
-            return
-        bounds = batch.agg(F.min("id"), F.max("id")).collect()[0]
-        if bounds[0] is None:
-            return
-        result = load_batch(wh, batch, int(bounds[0]), int(bounds[1]), stream=(stream_name, int(batch_id)))
-        touched = wh.read_run_facts(result.process_id).where(F.col("date_key") > 0).select("date_key").distinct()
+        run_id = wh.stream_batch_run(stream_name, batch_id)
+        if run_id is None:
+            bounds = batch.agg(F.min("id"), F.max("id")).collect()[0]
+            if bounds[0] is None:
+                return
+            run_id = load_batch(wh, batch, int(bounds[0]), int(bounds[1]), stream=(stream_name, int(batch_id))).process_id
+        touched = wh.read_run_facts(run_id).where(F.col("date_key") > 0).select("date_key").distinct()
         if recount_days:
             refresh_days(wh, touched)
         if recount_months:

@@ -47,6 +47,44 @@ def test_change_detection(spark):
     assert L.needs_refresh(same, runs, 2).collect()[0].refresh is False
     assert L.needs_refresh(same, runs, 2, force=True).collect()[0].refresh is True
     assert L.needs_refresh(changed, runs, 2).collect()[0].refresh is True
-    assert L.needs_refresh(nothing, runs, 2, force=True).collect()[0].refresh is False
+    assert L.needs_refresh(nothing, runs, 2).collect()[0].refresh is False
+    assert L.needs_refresh(nothing, runs, 2, force=True).collect()[0].refresh is True
     # A kind with no successful run always runs.
     assert L.needs_refresh(same, runs, 3).collect()[0].refresh is True
+
+
+def test_overtaken_load_cannot_commit(spark, scratch):
+    import pytest
+
+    from sightline.plans.loads import load_range
+    from sightline.plans.warehouse import Warehouse
+    from sightline.sources.schemas import RAW_LOGS
+    from test_golden import GOLDEN_ROWS
+
+    log = f"{scratch}/log"
+    spark.createDataFrame(GOLDEN_ROWS, RAW_LOGS).write.parquet(log)
+    wh = Warehouse.create(spark, f"{scratch}/wh", ("2015-08-01", "2015-10-31"), log_sources=[log])
+    with pytest.raises(RuntimeError, match="given up"):
+        load_range(wh, 1, 99, after_step=lambda name: load_range(wh, 1, 99) if name == "facts" else None)
+    active = wh.read_facts().where("is_active")
+    assert active.count() == active.select("log_id").distinct().count() == len(GOLDEN_ROWS)
+
+
+def test_forced_refresh_clears_an_emptied_window(spark, scratch):
+    from sightline.plans.loads import full_history_load
+    from sightline.plans.refresh import refresh_daily, refresh_monthly
+    from sightline.plans.warehouse import Warehouse
+    from sightline.sources.schemas import RAW_LOGS
+    from test_golden import GOLDEN_ROWS
+
+    log = f"{scratch}/log"
+    spark.createDataFrame(GOLDEN_ROWS, RAW_LOGS).write.parquet(log)
+    wh = Warehouse.create(spark, f"{scratch}/wh", ("2015-08-01", "2015-10-31"), log_sources=[log])
+    load = full_history_load(wh)
+    refresh_daily(wh, "2015-09-30")
+    refresh_monthly(wh, "2015-09-30")
+    assert wh.read_daily().count() and wh.read_monthly().count()
+    wh.record_run(load.process_id, 1, "ER", load.start_log_id, load.end_log_id)
+    refresh_daily(wh, "2015-09-30", force=True)
+    refresh_monthly(wh, "2015-09-30", force=True)
+    assert wh.read_daily().count() == 0 and wh.read_monthly().count() == 0

@@ -152,3 +152,18 @@ def test_match_key_is_upper_case_without_trailing_spaces(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: r.k for r in df.select("t", match_key("t").alias("k")).collect()}
     assert got == {t: t.rstrip(" ").upper() for t in texts}
+
+
+def test_local_time_does_not_depend_on_the_session_zone(spark):
+    from sightline.functions.captures import local_wall_clock
+
+    # The last two instants fall on either side of the hour that New York's clocks repeat.
+    instants = spark.createDataFrame([(1762063200,), (1762065000,), (1762068600,)], "s long").selectExpr("timestamp_seconds(s) AS t")
+    before, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found.append([r[0] for r in instants.select(local_wall_clock("t").cast("string").alias("t")).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] == found[1] == ["2025-11-02 13:00:00", "2025-11-02 13:30:00", "2025-11-02 14:30:00"]

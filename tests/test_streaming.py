@@ -81,3 +81,29 @@ def test_capture_stream_appends_each_delivery_once(spark, scratch):
     images = {r.image for r in rows}
     assert "G1-51A-111-20150930080000.jpg" in images and "--20151001000000.jpg" in images
     assert wh.read_log().count() == len(GOLDEN_ROWS) + 4
+
+
+def test_recount_survives_a_stop_after_the_load(spark, scratch, monkeypatch):
+    import pytest
+
+    import sightline.streaming.loads as stream_loads
+
+    wh = Warehouse.create(spark, f"{scratch}/wh", CALENDAR)
+    batch = spark.createDataFrame(GOLDEN_ROWS, RAW_LOGS)
+
+    def stop(*_):
+        raise RuntimeError("stopped between load and recount")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream_loads, "refresh_days", stop)
+        with pytest.raises(RuntimeError):
+            log_batch_handler(wh, "log", recount_days=True, recount_months=True)(batch, 0)
+    assert wh.read_daily().count() == 0
+    log_batch_handler(wh, "log", recount_days=True, recount_months=True)(batch, 0)
+
+    clean = Warehouse.create(spark, f"{scratch}/clean", CALENDAR)
+    log_batch_handler(clean, "log", recount_days=True, recount_months=True)(batch, 0)
+    assert wh.read_facts().count() == len(GOLDEN_ROWS)
+    for table in ("read_daily", "read_monthly"):
+        rows = [sorted((r[0], r.plate_key, r.location_key, r.counts) for r in getattr(w, table)().collect()) for w in (wh, clean)]
+        assert rows[0] == rows[1] and rows[0]
