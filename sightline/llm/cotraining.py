@@ -100,9 +100,10 @@ def cotrain(marked: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray])
 
 
 def _views(frame: pd.DataFrame) -> list[np.ndarray]:
-    texts = list(describe(frame["text"].tolist()))
-    metadata = [metadata_view(*row) for row in zip(texts, frame["lang"], frame["source"])]
-    return [np.array([content_view(text) for text in texts]).reshape(len(texts), -1), np.array(metadata).reshape(len(texts), -1)]
+    """Both views of each row.  An empty text is described along, so that a frame without rows has the same columns."""
+    texts = list(describe([*frame["text"], None]))
+    known = zip(texts, [*frame["lang"], None], [*frame["source"], None])
+    return [np.array([content_view(text) for text in texts])[:-1], np.array([metadata_view(*row) for row in known])[:-1]]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> TwoViews:
