@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.text import WORD, read_table
+from sightline.operators.numbering import number_in_order
 from sightline.session import materialize
 
 #: Shorter lines always stay: one word is too much of them, and they recur by chance.
@@ -51,9 +52,9 @@ def _line_table(docs: DataFrame, least_words: int) -> DataFrame:
         F.array(*halves(F.col("n")), *halves(F.col("n") - 1)).alias("halves"))
 
 
-def _rest(words: str, place: str) -> Column:
-    """A line's words without the one at a place."""
-    return F.concat(F.slice(words, F.lit(1), F.col(place)), F.slice(words, F.col(place) + 2, F.size(words)))
+def _around(words: str, place: str) -> list[Column]:
+    """A line's words before a place and after it.  Hashed one after the other they give the hash of all of them."""
+    return [F.slice(words, F.lit(1), F.col(place)), F.slice(words, F.col(place) + 2, F.size(words))]
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -65,30 +66,34 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     lines = materialize(_line_table(docs, least_words), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "line")
     same = ["name", "check", "n"]
-    firsts = materialize(lines.groupBy(*same).agg(F.min(place).alias("first"), F.first("halves").alias("halves")), "first-lines")
+    firsts = materialize(lines.groupBy(*same).agg(F.min(place).alias("first")), "first-lines")
 
-    halves = firsts.select(F.explode("halves").alias("half"), "name")
+    halves = lines.select(F.explode("halves").alias("half"), "name")
     shared = halves.groupBy("half").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high")
-    close = firsts.join(halves.join(shared.select("half"), "half").select("name").distinct(), "name").select("name", "n", "first")
-    homes = close.groupBy("first.doc_id", "first.text_key").agg(F.collect_list(F.struct("first.line", "name", "first")).alias("own"))
+    close = firsts.join(halves.join(shared.select("half"), "half").select("name").distinct(), "name").select("name", "first")
+    # Numbered by their first places, lines compare by number from here on.
+    close = number_in_order(close, ["first", "name"], "number")
+    homes = close.groupBy("first.doc_id", "first.text_key").agg(F.collect_list(F.struct("first.line", "name", "number")).alias("own"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(
         homes.withColumnRenamed("doc_id", "home"), "text_key").where(F.col("doc_id").eqNullSafe(F.col("home")))
     words = F.regexp_extract_all(F.element_at(F.split("text", "\n"), F.col("own.line") + 1), F.lit(WORD), F.lit(0))
     close = materialize(
-        texts.select("text", F.explode("own").alias("own")).select("own.name", "own.first", words.alias("words"))
-        .dropDuplicates(["name"]), "close-lines")
-
-    variants = close.select("name", "first", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("gone")).select(
-        "name", "first", "gone", _hash(_rest("words", "gone")).alias("rest"))
-    earliest = variants.groupBy("rest", "gone").agg(F.min(F.struct("first", "name")).alias("other"), F.count("*").alias("n")).where("n > 1")
-    replaced = variants.join(earliest, ["rest", "gone"]).select("name", "gone", F.col("other.name").alias("other"), F.lit(True).alias("both"))
-    inserted = variants.join(close.select(F.col("name").alias("rest")), "rest").select(
-        "name", "gone", F.col("rest").alias("other"), F.lit(False).alias("both"))
-    pairs = replaced.unionAll(inserted).where("name != other").dropDuplicates(["name", "other"])
-    others = close.select(F.col("name").alias("other"), F.col("first").alias("other_first"), F.col("words").alias("other_words"))
-    one_edit = _rest("words", "gone") == F.when(F.col("both"), _rest("other_words", "gone")).otherwise(F.col("other_words"))
-    later = pairs.join(close, "name").join(others, "other").where(one_edit).select(
-        F.when(F.col("first") > F.col("other_first"), F.col("name")).otherwise(F.col("other")).alias("name")).distinct()
+        texts.select("text", F.explode("own").alias("own")).select("own.name", "own.number", words.alias("words"))
+        .dropDuplicates(["number"]), "close-lines")
+
+    variants = close.select("number", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("gone")).select(
+        "number", "gone", _hash(*_around("words", "gone")).alias("rest"))
+    variants = materialize(variants, "line-variants")
+    earliest = variants.groupBy("rest", "gone").agg(F.min("number").alias("other"), F.max("number").alias("last")).where("other != last")
+    replaced = variants.join(earliest.drop("last"), ["rest", "gone"]).select("number", "gone", "other", F.lit(True).alias("both"))
+    inserted = variants.join(close.select(F.col("name").alias("rest"), F.col("number").alias("other")), "rest").select(
+        "number", "gone", "other", F.lit(False).alias("both"))
+    pairs = replaced.unionAll(inserted).where("number != other").dropDuplicates(["number", "other"])
+    others = close.select(F.col("number").alias("other"), F.col("words").alias("other_words"))
+    one_edit = F.concat(*_around("words", "gone")) == F.when(
+        F.col("both"), F.concat(*_around("other_words", "gone"))).otherwise(F.col("other_words"))
+    later = pairs.join(close, "number").join(others, "other").where(one_edit).select(F.greatest("number", "other").alias("number"))
+    later = close.join(later.distinct(), "number").select("name")
 
     kept = firsts.join(later, "name", "left_anti").select(*same, "first")
     gone = lines.join(kept, same, "left").where(F.col("first").isNull() | (F.col("first") != place))
