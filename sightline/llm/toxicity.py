@@ -74,19 +74,22 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 300, rate: floa
     subword, every score is the smoothed share of toxic texts.
     """
     labels = np.array(toxic, float)
-    bags = [np.unique(subwords(text), return_counts=True) for text in texts]
+    bags = [tuple(x.astype(np.int32) for x in np.unique(subwords(text), return_counts=True)) for text in texts]
     n = np.array([(labels == kind).sum() for kind in (0, 1)])
     share = (labels.sum() + 0.01) / (len(labels) + 1)
     flat = ToxicityModel(np.zeros(ROWS, np.float32), float(np.log(share / (1 - share))))
-    if not n.all():
+    if not n.all() or not sum(len(rows) for rows, _ in bags):
         return flat
     rows = np.concatenate([rows for rows, _ in bags])
-    owners = np.repeat(np.arange(len(bags)), [len(rows) for rows, _ in bags])
-    uses = [np.bincount(rows[labels[owners] == kind], minlength=ROWS) / n[kind] for kind in (0, 1)]
+    is_toxic = np.repeat(labels == 1, [len(rows) for rows, _ in bags])
+    uses = [np.bincount(rows[is_toxic == bool(kind)], minlength=ROWS).astype(np.int32) for kind in (0, 1)]
+    found = np.flatnonzero((uses[0] + uses[1]) > 1)
+    uses = [uses[kind][found] / n[kind] for kind in (0, 1)]
+    del rows, is_toxic
     common = (uses[0] * n[0] + uses[1] * n[1] + 1) / (n.sum() + 2)
     contrast = np.abs(uses[1] - uses[0]) / np.sqrt(common * (1 - common) * (1 / n[0] + 1 / n[1]))
     ratio = (uses[1] + 1 / n[1]) / (uses[0] + 1 / n[0])
-    used = np.flatnonzero((contrast >= max(LEAST_CONTRAST, LEAST_OF_TOP * contrast.max())) & (np.maximum(ratio, 1 / ratio) >= LEAST_RATIO))
+    used = found[(contrast >= max(LEAST_CONTRAST, LEAST_OF_TOP * contrast.max(initial=0))) & (np.maximum(ratio, 1 / ratio) >= LEAST_RATIO)]
     if not len(used):
         return flat
     averages = np.zeros((len(bags), len(used)))
