@@ -38,14 +38,26 @@ class WordTokenizer:
     """A tokenizer that drops white space, so that words can be encoded one by one and remembered.
 
     Signs at the end of a sentence are tokens of their own in such a vocabulary.
+    Words of letters only are encoded together, and told apart by the tokens that end a word.
     """
 
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
         self.bits = max(self.model.get_vocab_size() - 1, END_TOKEN).bit_length()
         self.known: dict[str, bytes] = {}
+        self.last = np.zeros(self.model.get_vocab_size(), bool)
+        self.last[[i for name, i in self.model.get_vocab().items() if name.endswith("</w>")]] = True
 
     def _learn(self, words: list[str]) -> None:
+        plain = [word for word in words if word.lower().isalpha()]
+        ids = np.array(self.model.encode(" ".join(plain), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(plain):
+            start = 0
+            for word, end in zip(plain, ends.tolist()):
+                self.known[word] = ids[start:end].tobytes()
+                start = end
+            words = [word for word in words if word not in self.known]
         for word, found in zip(words, self.model.encode_batch(words, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, np.uint32).tobytes()
 
