@@ -23,6 +23,8 @@ from sightline.llm.text import read_table
 
 #: Marked documents of each kind used for training, at most.
 SAMPLE = 600
+#: Lines of a document that training looks at together.
+SEQUENCE = 64
 LEAST_WORDS, MOST_REPEATED, LEAST_CONTENT = 10, 20, 0.5
 
 
@@ -49,8 +51,11 @@ class LineField:
 def train_field(documents: list[np.ndarray], good: list[int], epochs: int = 150, rate: float = 0.1) -> LineField:
     """Fit a field to the features of documents' lines by maximum likelihood (Adam, with a small ridge).
 
-    Without both kinds of documents every line is content.
+    Long documents are cut into sequences of ``SEQUENCE`` lines, so that they don't
+    stretch the arrays.  Without both kinds of documents every line is content.
     """
+    cut = [(lines[at : at + SEQUENCE], mark) for lines, mark in zip(documents, good) for at in range(0, len(lines), SEQUENCE)]
+    documents, good = [lines for lines, _ in cut], [mark for _, mark in cut]
     width = len(FEATURES)
     weights, moves = np.zeros((width, 2)), np.zeros((2, 2))
     if len(set(good)) < 2:
