@@ -61,6 +61,9 @@ def member_candidates(batch: DataFrame, specs: list[DimensionSpec], id_col: str
     One row per (kind, match key) of a non-NULL value: the spelling on the
     lowest-id row, that id, and the number of rows, which also identifies hot
     keys for skew handling.  The batch is scanned once for all dimensions.
+
+    Rows are first reduced to exact spellings, which needs numbers only and so
+    hashes instead of sorting; the few spellings are then compared as text.
     """
     pairs = F.array(*[
         F.struct(F.lit(s.kind).alias("kind"), F.col(s.source).alias("spelling")) for s in specs
@@ -68,14 +71,12 @@ def member_candidates(batch: DataFrame, specs: list[DimensionSpec], id_col: str
     exploded = batch.select(F.col(id_col).alias("_id"), F.explode(pairs).alias("_m")).select(
         "_id", "_m.kind", "_m.spelling"
     )
-    return (
-        exploded.where(F.col("spelling").isNotNull())
-        .groupBy("kind", match_key("spelling").alias("match_key"))
-        .agg(
-            F.min_by("spelling", "_id").alias("spelling"),
-            F.min("_id").alias("first_log_id"),
-            F.count(F.lit(1)).alias("rows"),
-        )
+    spellings = exploded.where(F.col("spelling").isNotNull()).groupBy("kind", "spelling").agg(
+        F.min("_id").alias("first_log_id"), F.count(F.lit(1)).alias("rows"))
+    return spellings.groupBy("kind", match_key("spelling").alias("match_key")).agg(
+        F.min_by("spelling", F.struct("first_log_id", "spelling")).alias("spelling"),
+        F.min("first_log_id").alias("first_log_id"),
+        F.sum("rows").alias("rows"),
     )
 
 
