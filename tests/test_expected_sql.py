@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from sightline.catalog import reports, tables, uploads, warehouse_jobs
+from sightline.catalog import movements, reports, tables, uploads, warehouse_jobs
 
 REPORTS = [
     "daily_counts", "monthly_counts", "calendar_attributes", "fiscal_attributes", "lookup_date_key",
@@ -11,6 +11,7 @@ REPORTS = [
     "unknown_key_report", "fact_reconciliation", "weekly_counts", "fiscal_quarter_counts", "weekday_weekend_counts",
     "location_daily_totals", "distinct_plates_daily", "top_plates_monthly", "rollup_reconciliation",
 ]
+MOVEMENTS = ["location_flows_monthly", "plate_retention_monthly", "silent_locations"]
 TABLE_JOBS = [
     "lookup_plate_key", "lookup_location_key", "new_plates", "new_locations", "grow_plate_dim", "grow_location_dim",
     "canonical_plate_dim", "dimension_duplicates", "extract_batch", "next_batch_range", "last_success",
@@ -43,6 +44,12 @@ def test_reports_odd(spark, odd, name):
     _check(spark, reports, name, odd)
 
 
+@pytest.mark.parametrize("name", MOVEMENTS)
+def test_movements(spark, small, odd, name):
+    for folder in (small, odd):
+        _check(spark, movements, name, folder)
+
+
 @pytest.mark.parametrize("name", TABLE_JOBS)
 def test_table_jobs_odd(spark, odd, name):
     _check(spark, tables, name, odd)
