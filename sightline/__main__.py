@@ -5,6 +5,8 @@
     spark-submit -m sightline load    --warehouse W --log L
     spark-submit -m sightline daily   --warehouse W --log L --as-of 2026-01-15 [--start D --end D] [--force]
     spark-submit -m sightline monthly --warehouse W --log L --as-of 2026-01-15 [--force]
+    spark-submit -m sightline quarantine --warehouse W --captures ALL --files F
+    spark-submit -m sightline compact --warehouse W --log L --into W2
 
 Each command runs one job and prints its result as one JSON line.  A
 scheduler (cron, an orchestrator) decides when; one writer per warehouse.
@@ -17,7 +19,8 @@ import dataclasses
 import json
 
 from sightline.plans import loads, refresh
-from sightline.plans.ingest import ingest_captures
+from sightline.plans.compaction import compact_warehouse
+from sightline.plans.ingest import ingest_captures, quarantine_orphans
 from sightline.plans.warehouse import Warehouse
 from sightline.session import build_session
 from sightline.sources.schemas import CAPTURE_FILES, CAPTURES
@@ -27,7 +30,7 @@ from sightline.sources.tables import InputFolder, read_table
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="sightline")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("init", "ingest", "load", "daily", "monthly"):
+    for name in ("init", "ingest", "quarantine", "load", "daily", "monthly", "compact"):
         c = sub.add_parser(name)
         c.add_argument("--warehouse", required=True)
         c.add_argument("--log", action="append", default=[], help="read-only log table (repeatable)")
@@ -35,9 +38,11 @@ def _parser() -> argparse.ArgumentParser:
         if name == "init":
             c.add_argument("--calendar", nargs=2, required=True, metavar=("BEGIN", "END"))
             c.add_argument("--seed", help="folder with dim_plate, dim_location, ctrl_process to start from")
-        if name == "ingest":
+        if name in ("ingest", "quarantine"):
             c.add_argument("--captures", required=True)
             c.add_argument("--files", required=True)
+        if name == "compact":
+            c.add_argument("--into", required=True, help="unused folder for the copy")
         if name in ("daily", "monthly"):
             c.add_argument("--as-of", required=True)
             c.add_argument("--force", action="store_true")
@@ -64,6 +69,11 @@ def main(argv: list[str] | None = None) -> dict:
             rows = ingest_captures(wh, read_table(spark, args.captures, CAPTURES),
                                    read_table(spark, args.files, CAPTURE_FILES))
             result = {"command": "ingest", "appended": rows.count()}
+        elif args.command == "quarantine":
+            quarantine_orphans(wh, read_table(spark, args.captures, CAPTURES), read_table(spark, args.files, CAPTURE_FILES))
+            result = {"command": "quarantine", "files": wh.read_quarantine().count()}
+        elif args.command == "compact":
+            result = {"command": "compact", "warehouse": compact_warehouse(wh, args.into).root}
         elif args.command == "load":
             result = dataclasses.asdict(loads.incremental_load(wh))
         elif args.command == "daily":

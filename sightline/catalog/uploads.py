@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.catalog.common import ZONE, inputs, new_warehouse
 from sightline.operators import ingest as I
-from sightline.plans.ingest import ingest_captures as ingest
+from sightline.plans.ingest import ingest_captures as ingest, quarantine_orphans
 
 
 def local_receive_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def orphan_capture_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per unknown capture id: its files, highest ordinal and bytes; files quarantined."""
     src = inputs(spark, folder)
     wh = new_warehouse(spark, "quarantine", folder)
-    wh.append_quarantine(I.orphan_files(src.captures(), src.capture_files()))
+    quarantine_orphans(wh, src.captures(), src.capture_files())
     return I.orphan_capture_files(src.captures(), wh.read_quarantine())
 
 
@@ -45,7 +45,9 @@ def ingest_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Every upload request appended to the log; returns the appended rows."""
     src = inputs(spark, folder)
     wh = new_warehouse(spark, "ingest", folder)
-    return ingest(wh, src.captures(), src.capture_files())
+    appended = ingest(wh, src.captures(), src.capture_files())
+    quarantine_orphans(wh, src.captures(), src.capture_files())
+    return appended
 
 
 # ---------------------------------------------------------------------------

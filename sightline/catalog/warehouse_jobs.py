@@ -21,7 +21,7 @@ from sightline.operators.facts import active_facts as select_active
 from sightline.operators.ledger import DAILY, LOAD, MONTHLY, needs_refresh as decide_refresh
 from sightline.operators.rollups import date_range_bounds, stale_days, trailing_days_window, two_month_window
 from sightline.plans import loads, refresh
-from sightline.plans.ingest import ingest_captures
+from sightline.plans.ingest import ingest_captures, quarantine_orphans
 from sightline.plans.warehouse import Warehouse
 from sightline.session import fresh_folder
 
@@ -239,6 +239,7 @@ def warehouse_cycle(spark: SparkSession, folder: str) -> DataFrame:
     src = inputs(spark, folder)
     wh = new_warehouse(spark, "cycle", folder, seed_dimensions=True, seed_ledger=True)
     ingest_captures(wh, src.captures(), src.capture_files())
+    quarantine_orphans(wh, src.captures(), src.capture_files())
     loads.incremental_load(wh)
     refresh.refresh_daily(wh, CYCLE_AS_OF)
     refresh.refresh_monthly(wh, CYCLE_AS_OF)

@@ -41,10 +41,11 @@ def log_rows(captures: DataFrame, files: DataFrame, first_id: int, zone: str = D
     Nothing is validated or deduplicated: repeats and redeliveries each become
     a row.  Ids are dense and follow ``received_at``.
     """
-    named = with_image_names(captures, files, zone).withColumn("_spread", F.rand(17))
     # Exact copies share every sort column; the random last key lets the range
-    # partitioner split a capture delivered very many times across tasks.  The
-    # numbering checkpoints the sorted rows, so the draw happens once.
+    # partitioner split a capture delivered very many times across tasks.  It is
+    # drawn where the requests are read, before any shuffle, so a task that is
+    # run again draws the same values.
+    named = with_image_names(captures.withColumn("_spread", F.rand(17)), files, zone)
     numbered = number_in_order(
         named, ["received_at", "capture_id", "plate", "location", "area", "_spread"], "id", int(first_id) - 1
     )

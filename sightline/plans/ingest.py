@@ -1,4 +1,4 @@
-"""Ingest job: upload requests appended to the log, files stored as images."""
+"""Ingest jobs: upload requests appended to the log, files stored as images or quarantined."""
 
 from __future__ import annotations
 
@@ -20,18 +20,30 @@ def ingest_captures(wh: Warehouse, captures: DataFrame, files: DataFrame, stream
     """Append every request of ``captures`` to the log as one committed segment.
 
     Ids continue above the log's largest id in receive-time order.  The last
-    file of each capture is stored under its image name, and files of unknown
-    captures are quarantined.  Returns the appended rows.
+    file of each capture is stored under its image name, unless an earlier
+    delivery (or an earlier attempt at this one) stored it already.  Returns
+    the appended rows.
     """
     segment = wh.next_segment()
     rows = log_rows(captures, files, log_high_water(wh) + 1, wh.zone)
     wh.append_log_segment(rows, segment)
     appended = wh.read_log_segment(segment)
-    wh.append_images(attach_images(captures, files, wh.zone))
-    wh.append_quarantine(orphan_files(captures, files))
+    unstored = captures.join(wh.read_images().select("capture_id"), "capture_id", "left_anti")
+    wh.append_images(attach_images(unstored, files, wh.zone))
     stats = appended.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).collect()[0]
     wh.commit_log_segment(segment, stats[0], stats[1], stats[2], stream, batch_id)
     return appended
 
 
-__all__ = ["ingest_captures", "log_high_water"]
+def quarantine_orphans(wh: Warehouse, captures: DataFrame, files: DataFrame) -> None:
+    """Set aside the files whose request is not among ``captures``: all that ever arrived.
+
+    A single micro-batch can't tell, so this runs as a job of its own, once the
+    requests that belong to ``files`` are in.  Running it again adds only new files.
+    """
+    stored = wh.read_quarantine().select(F.col("capture_id").alias("_id"), F.col("ordinal").alias("_ordinal"))
+    known = F.col("capture_id").eqNullSafe(F.col("_id")) & F.col("ordinal").eqNullSafe(F.col("_ordinal"))
+    wh.append_quarantine(orphan_files(captures, files).join(stored, known, "left_anti"))
+
+
+__all__ = ["ingest_captures", "log_high_water", "quarantine_orphans"]

@@ -25,9 +25,12 @@ def capture_batch_handler(wh: Warehouse, files: DataFrame, stream_name: str):
         ).limit(1).count()
         if done:
             return
-        if batch.limit(1).count() == 0:
+        first, last, rows = batch.agg(F.min("capture_id"), F.max("capture_id"), F.count(F.lit(1))).collect()[0]
+        if rows == 0:
             return
-        ingest_captures(wh, batch, files, stream=stream_name, batch_id=int(batch_id))
+        # The range of ids reaches the scan, which skips the files of other micro-batches.
+        own = files.where(F.col("capture_id").between(first, last))
+        ingest_captures(wh, batch, own, stream=stream_name, batch_id=int(batch_id))
 
     return handle
 

@@ -55,7 +55,8 @@ def test_capture_stream_appends_each_delivery_once(spark, scratch):
     import datetime as dt
 
     from sightline.sources.schemas import CAPTURE_FILES, CAPTURES
-    from sightline.streaming.ingest import start_capture_stream
+    from sightline.plans.ingest import quarantine_orphans
+    from sightline.streaming.ingest import capture_batch_handler, start_capture_stream
 
     utc = dt.timezone.utc
     # Made-up upload requests for the test; request 2 is delivered twice.
@@ -68,7 +69,7 @@ def test_capture_stream_appends_each_delivery_once(spark, scratch):
     log = f"{scratch}/log"
     spark.createDataFrame(GOLDEN_ROWS, RAW_LOGS).write.parquet(log)
     wh = Warehouse.create(spark, f"{scratch}/wh", CALENDAR, log_sources=[log])
-    files = spark.createDataFrame([(1, 1, b"a"), (3, 1, b"b")], CAPTURE_FILES)
+    files = spark.createDataFrame([(1, 1, b"a"), (2, 1, b"c"), (2, 2, b"d"), (3, 1, b"b"), (9, 1, b"e")], CAPTURE_FILES)
     landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
     for wave in waves:
         spark.createDataFrame(wave, CAPTURES).coalesce(1).write.mode("append").parquet(landing)
@@ -82,6 +83,14 @@ def test_capture_stream_appends_each_delivery_once(spark, scratch):
     assert "G1-51A-111-20150930080000.jpg" in images and "--20151001000000.jpg" in images
     assert wh.read_log().count() == len(GOLDEN_ROWS) + 4
 
+    # One image for each request, also when its micro-batch runs again under another name.
+    capture_batch_handler(wh, files, "again")(spark.read.schema(CAPTURES).parquet(landing), 0)
+    assert sorted((r.capture_id, bytes(r.content)) for r in wh.read_images().collect()) == [(1, b"a"), (2, b"d"), (3, b"b")]
+    # Only the file without a request is set aside, and only once.
+    for _ in range(2):
+        quarantine_orphans(wh, spark.read.schema(CAPTURES).parquet(landing), files)
+    assert [r.capture_id for r in wh.read_quarantine().collect()] == [9]
+
 
 def test_recount_survives_a_stop_after_the_load(spark, scratch, monkeypatch):
     import pytest
