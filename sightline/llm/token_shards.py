@@ -7,9 +7,9 @@ task that is run again replaces its own.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sightline.llm.text import WORD, read_table, tokenizer_file
+from sightline.llm.text import read_table, tokenizer_file
 from sightline.llm.wavelet import WaveletMatrix
 from sightline.session import fresh_folder
 
@@ -28,10 +28,9 @@ SHARD_TOKENS = 2_000_000
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 500_000
 SHARD = "part int, place int, size long, bits int, doc_ids array<long>, lengths array<long>, planes array<binary>, ones array<binary>"
-
-_word = re.compile(WORD)
-#: Signs after a letter or digit, at the end of a word.
-_closing = re.compile(r"(?<=[^\W_])([.,;:!?]+)(?=[\x20\x09-\x0D]|$)")
+#: Signs that are split off if they follow a letter or digit at the end of a word.
+#: Some letters normalize to one with a mark, which belongs to the signs.
+CLOSING = b".,;:!?"
 
 
 class WordTokenizer:
@@ -44,33 +43,46 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
         self.bits = max(self.model.get_vocab_size() - 1, END_TOKEN).bit_length()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.last = np.zeros(self.model.get_vocab_size(), bool)
         self.last[[i for name, i in self.model.get_vocab().items() if name.endswith("</w>")]] = True
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if word.lower().isalpha()]
-        ids = np.array(self.model.encode(" ".join(plain), add_special_tokens=False).ids, np.uint32)
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words, in UTF-8; signs that close a word are learnt apart from it."""
+        closed, new = {}, set()
+        for word in words:
+            stem = word.rstrip(CLOSING)
+            if len(stem) < len(word) and normalize("NFC", stem.decode()).lower()[-1:].isalnum():
+                closed[word] = stem, word[len(stem) :]
+                new.update(part for part in closed[word] if part not in self.known)
+            else:
+                new.add(word)
+        new = b" ".join(new).decode().split(" ") if new else []
+        plain = [word for word in new if word.lower().isalpha()]
+        ids = np.array(self.model.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.last[ids]) + 1
         if len(ends) == len(plain):
-            start = 0
-            for word, end in zip(plain, ends.tolist()):
-                self.known[word] = ids[start:end].tobytes()
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(plain, (ends * ids.itemsize).tolist()):
+                self.known[word.encode()] = raw[start:end]
                 start = end
-            words = [word for word in words if word not in self.known]
-        for word, found in zip(words, self.model.encode_batch(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            new = [word for word in new if not word.lower().isalpha()]
+        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word.encode()] = np.array(found.ids, np.uint32).tobytes()
+        for word, (stem, signs) in closed.items():
+            self.known[word] = self.known[stem] + self.known[signs]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text.  Bytes split at ASCII white space, as words do."""
+        known = self.known
         for text in texts:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            words = _word.findall(_closing.sub(r" \1", text)) if text else []
-            known = self.known
-            found = [known.get(word) for word in words]
+            if len(known) > REMEMBERED:
+                known.clear()
+            words = (text or "").encode("utf-8", "replace").split()
+            found = list(map(known.get, words))
             if None in found:
-                self._learn(list({word for word, ids in zip(words, found) if ids is None}))
-                found = [known[word] for word in words]
+                self._learn({word for word, ids in zip(words, found) if ids is None})
+                found = map(known.get, words)
             yield np.frombuffer(b"".join(found), np.uint32)
 
 

@@ -26,6 +26,7 @@ class WaveletMatrix:
     def build(cls, tokens: np.ndarray, bits: int) -> WaveletMatrix:
         """The matrix of a sequence of whole numbers under ``2 ** bits``."""
         planes, ones = [], []
+        tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
         for bit in reversed(range(bits)):
             high = (tokens >> bit & 1).astype(bool)
             packed = np.packbits(high)

@@ -41,7 +41,8 @@ def test_pieces_equal_the_library():
 
 def test_words_encode_as_whole_texts_do():
     words = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
-    texts = [*ODD_TEXTS, *made_up_texts(300)]
+    # The last ones end in letters that normalize to a letter and a mark.
+    texts = [*ODD_TEXTS, *made_up_texts(300), "a.. b?! c_. d,", "\u0130. \u0958, \u09dc!"]
     whole = words.model.encode_batch(texts, add_special_tokens=False)
     assert [x.tolist() for x in words.encode(texts)] == [x.ids for x in whole]
 
