@@ -5,9 +5,9 @@ its words and its runs of six bytes, in arrays cut by hash.  The arrays of equal
 in one task, which adds them up over all blocks and sends each block the totals of its own
 words only.  So neither a vocabulary nor a text is ever held whole by one task.
 
-The byte model's trie keeps the most frequent runs, at most ``ENTRIES`` for each context
-length whatever the corpus' size, which bounds what is broadcast (about 100 MB).  What it
-leaves out still counts in the chance to escape from a context.
+The byte model uses the counts of all contexts.  A byte's probability depends only on its
+run, so each distinct run is scored once, from the shorter contexts to the longer ones, and
+each block gets the scores of its own runs.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.partial_matching import ORDER, ContextTrie, plain_bytes, runs
+from sightline.llm.partial_matching import ORDER, plain_bytes, runs
 from sightline.llm.text import read_table, word_hashes
 from sightline.session import materialize
 
 BLOCK_DOCS = 4000
-ENTRIES = 1 << 20
 #: Texts are scored together up to about this many bytes.
 GROUP_BYTES = 1 << 20
 #: The token after each text's last word.
@@ -55,12 +54,13 @@ def _added(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 def _count_block(buckets: int):
     def count(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        """The block's words, with their counts in its training texts, and its training texts' runs."""
+        """The block's words and runs, with their counts in its training texts."""
         training = frame["training"].to_numpy(bool)
         words = _words(frame["text"].tolist())
         found = {"word": _added(words, [np.full(len(x), use, np.int64) for x, use in zip(words, training)])}
-        pieces = [np.unique(runs(group)[0], return_counts=True) for group in _groups(frame["text"][training].tolist()) if group]
-        found["run"] = _added([x for x, _ in pieces], [n for _, n in pieces])
+        pieces = [(use, *np.unique(runs(group)[0], return_counts=True))
+                  for use in (True, False) for group in _groups(frame["text"][training == use].tolist()) if group]
+        found["run"] = _added([x for _, x, _ in pieces], [n * use for use, _, n in pieces])
         rows = []
         for kind, (codes, counts) in found.items():
             bucket = (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)
@@ -75,41 +75,70 @@ def _count_block(buckets: int):
 
 
 def _add_bucket(frame: pd.DataFrame) -> pd.DataFrame:
-    """Totals over all blocks: for each block those of its words, or once for all runs."""
+    """Totals over all blocks: of words for each block that has them, of runs once, beside each block's runs."""
     codes = [np.frombuffer(x, np.uint64) for x in frame["codes"]]
     distinct, totals = _added(codes, [np.frombuffer(x, np.int64) for x in frame["counts"]])
     kind, bucket = frame["kind"][0], frame["bucket"][0]
-    rows = [(kind, bucket, -1, distinct[totals > 0].tobytes(), totals[totals > 0].tobytes())]
     if kind == "word":
-        rows[0] = ("total", bucket, int((totals > 0).sum()), b"", totals.sum().tobytes())
+        rows = [("total", bucket, int((totals > 0).sum()), b"", totals.sum().tobytes())]
         rows += [(kind, bucket, block, own.tobytes(), totals[np.searchsorted(distinct, own)].tobytes())
                  for block, own in zip(frame["block"], codes)]
+    else:
+        rows = [("all runs", bucket, -1, distinct.tobytes(), totals.tobytes())]
+        rows += [(kind, bucket, block, own.tobytes(), b"") for block, own in zip(frame["block"], codes)]
     return pd.DataFrame(rows, columns=["kind", "bucket", "block", "codes", "counts"])
 
 
 def _shorter_runs(frames):
+    """The counts of runs and of their ends.  Only whole runs keep their bucket."""
     for frame in frames:
-        for codes, counts in zip(frame["codes"], frame["counts"]):
+        for bucket, codes, counts in zip(frame["bucket"], frame["codes"], frame["counts"]):
             codes, counts = np.frombuffer(codes, np.uint64), np.frombuffer(counts, np.int64)
             for k in range(ORDER + 1):
                 own, n = _added([codes & np.uint64((1 << 8 * (k + 1)) - 1)], [counts])
-                yield pd.DataFrame({"level": k, "code": own.view(np.int64), "n": n})
+                yield pd.DataFrame({"level": k, "bucket": bucket if k == ORDER else -1, "code": own.view(np.int64), "n": n})
 
 
-def _trie(runs_table: DataFrame) -> ContextTrie:
-    levels = materialize(runs_table.mapInPandas(_shorter_runs, "level int, code long, n long").groupBy("level", "code").agg(
-        F.sum("n").alias("n")), "context-counts")
-    # The least count at which no level has more than ENTRIES codes.
-    sizes = levels.groupBy("level", "n").count()
-    above = F.sum("count").over(Window.partitionBy("level").orderBy(F.col("n").desc()))
-    least = sizes.withColumn("above", above).where(F.col("above") > ENTRIES).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
-    context = Window.partitionBy("level", F.shiftrightunsigned("code", 8))
-    whole = levels.select("level", "code", "n", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds"))
-    kept = whole.where(F.col("n") > least).toArrow()
-    level, *columns = (kept[name].to_numpy() for name in ("level", "code", "n", "total", "kinds"))
-    order = np.lexsort((columns[0], level))
-    level, columns = level[order], [columns[0][order].astype(np.uint64), *[x[order] for x in columns[1:]]]
-    return ContextTrie([tuple(x[level == k] for x in columns) for k in range(ORDER + 1)])
+def _run_scores(all_runs: DataFrame) -> DataFrame:
+    """``bucket, code, score``: the log10 probability of each run's last byte after the others.
+
+    Level k has the bytes after contexts of k bytes.  Each is joined to the same byte after the
+    context without its first byte, which at most 256 longer ones share.  ``lower`` is the
+    byte's score by the shorter contexts, without the bytes that this context rules out there.
+    """
+    levels = materialize(all_runs.mapInPandas(_shorter_runs, "level int, bucket long, code long, n long").groupBy(
+        "level", "bucket", "code").agg(F.sum("n").alias("n")), "context-counts")
+    context = Window.partitionBy(F.shiftrightunsigned("code", 8))
+    counted = [F.sum("n").over(context).alias("total"), F.count_if(F.col("n") > 0).over(context).alias("kinds")]
+    table = levels.where("level = 0").select("bucket", "code", "n", *counted).withColumn("lower", -F.log10(F.greatest(F.lit(1), 256 - F.col("kinds"))))
+    for k in range(1, ORDER + 1):
+        shorter = table.select(F.col("code").alias("end"), *[F.col(x).alias(f"{x}_1") for x in ("n", "total", "kinds", "lower")])
+        joined = levels.where(F.col("level") == k).join(shorter, F.col("code").bitwiseAND(F.lit((1 << 8 * k) - 1)) == F.col("end"))
+        ruled_out = F.sum(F.when(F.col("n") > 0, F.col("n_1")).otherwise(0)).over(context)
+        table = joined.select("*", *counted, ruled_out.alias("ruled_out")).select(
+            "bucket", "code", "n", "total", "kinds", _score("n_1", F.col("total_1") - F.col("ruled_out"), F.col("kinds_1") - F.col("kinds"), "lower_1").alias("lower"))
+    return table.select("bucket", "code", _score("n", F.col("total"), F.col("kinds"), "lower").alias("score"))
+
+
+def _score(n: str, total: Column, kinds: Column, lower: str) -> Column:
+    """A byte's log10 probability after a context that has it ``n`` times, or after an escape from it."""
+    whole = F.log10(total + kinds)
+    return F.when(F.col(n) > 0, F.log10(n) - whole).when(kinds > 0, F.log10(kinds) - whole + F.col(lower)).otherwise(F.col(lower))
+
+
+def _answer(own: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
+    """For each block the scores of its runs in this bucket."""
+    order = np.argsort(scored["code"].to_numpy())
+    codes, scores = scored["code"].to_numpy()[order].view(np.uint64), scored["score"].to_numpy()[order]
+    return own.assign(counts=[scores[np.searchsorted(codes, np.frombuffer(x, np.uint64))].tobytes() for x in own["codes"]])
+
+
+def _by_code(rows: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All codes of a block, sorted, and what is known of each."""
+    codes = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in rows["codes"]]])
+    known = np.concatenate([np.zeros(0, kind), *[np.frombuffer(x, kind) for x in rows["counts"]]])
+    order = np.argsort(codes)
+    return codes[order], known[order]
 
 
 def score_documents(docs: DataFrame, training: Column, block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -125,17 +154,16 @@ def score_documents(docs: DataFrame, training: Column, block_docs: int = BLOCK_D
         "doc_id", "text", training.alias("training"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
     parts = texts.groupBy("block").applyInPandas(_count_block(blocks), PART)
     totals = materialize(parts.groupBy("kind", "bucket").applyInPandas(_add_bucket, PART), "corpus-counts")
-    trie = docs.sparkSession.sparkContext.broadcast(_trie(totals.where("kind = 'run'")))
+    scored = _run_scores(totals.where("kind = 'all runs'"))
+    chances = totals.where("kind = 'run'").groupBy("bucket").cogroup(scored.groupBy("bucket")).applyInPandas(_answer, PART)
     sums = totals.where("kind = 'total'").select("block", "counts").mapInPandas(
         lambda frames: (pd.DataFrame({"v": x["block"], "n": [int(np.frombuffer(c, np.int64)[0]) for c in x["counts"]]}) for x in frames),
         "v long, n long").agg(F.coalesce(F.sum("v"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, size = int(sums[0]), int(sums[1])
 
     def score(frame: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        codes = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in counts["codes"]]])
-        known = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(x, np.int64) for x in counts["counts"]]])
-        order = np.argsort(codes)
-        codes, known = codes[order], known[order]
+        codes, known = _by_code(counts[counts["kind"] == "word"], np.int64)
+        run_codes, chance = _by_code(counts[counts["kind"] == "run"], np.float64)
         rows = []
         for words in _words(frame["text"].tolist()):
             found = known[np.searchsorted(codes, words)]
@@ -144,13 +172,13 @@ def score_documents(docs: DataFrame, training: Column, block_docs: int = BLOCK_D
         for group in _groups(frame["text"].tolist()):
             if group:
                 code, sizes = runs(group)
-                scores.append(np.add.reduceat(trie.value.log10(code), np.cumsum(sizes) - sizes))
+                scores.append(np.add.reduceat(chance[np.searchsorted(run_codes, code)], np.cumsum(sizes) - sizes))
         result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
         return result.assign(doc_id=frame["doc_id"], train_tokens=size, score=np.concatenate([np.zeros(0), *scores]))[
             ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
 
-    words = totals.where("kind = 'word'").select("block", "codes", "counts")
-    return texts.select("doc_id", "text", "block").groupBy("block").cogroup(words.groupBy("block")).applyInPandas(
+    known = totals.where("kind = 'word'").unionAll(chances).select("kind", "block", "codes", "counts")
+    return texts.select("doc_id", "text", "block").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ import corpus_pipeline
 from sightline.llm import (
     cotraining, fingerprints, line_dedup, lm_scoring, mixing, near_duplicates, pieces, quality_rules, token_shards, toxicity,
 )
+from sightline.llm import partial_matching as ppm
 from sightline.llm.text import tokenizer_file
 
 STORY = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty"
@@ -80,6 +82,24 @@ def test_line_dedup_keeps_the_earliest(spark):
     assert found == {1: (rows[1][1], 0), 2: ("first\nshort line", 1), 3: ("last", 1), 4: (rows[3][1], 0)}
 
 
+def test_byte_model_uses_every_context(spark):
+    # Random letters: over a million contexts, nearly all of them seen once.
+    letters = np.random.default_rng(5).integers(97, 123, (60, 20000), np.uint8)
+    texts = [row.tobytes().decode() for row in letters] + ["an unseen text", letters[0].tobytes().decode()[:500] + " é"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, F.col("doc_id") < 60, block_docs=20).collect()}
+    code, _ = ppm.runs([ppm.plain_bytes(text) for text in texts[:60]])
+    levels = []
+    for k in range(ppm.ORDER + 1):
+        codes, n = np.unique(code & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True)
+        context = np.unique(codes >> np.uint64(8), return_inverse=True)[1]
+        levels.append((codes, n, np.bincount(context, n).astype(int)[context], np.bincount(context)[context]))
+    assert len(levels[-1][0]) > 1 << 20
+    trie = ppm.ContextTrie(levels)
+    for i in (0, 59, 60, 61):
+        assert found[i] == pytest.approx(trie.log10(ppm.runs([ppm.plain_bytes(texts[i])])[0]).sum(), rel=1e-9)
+
+
 def test_mix_meets_its_targets(spark):
     # One source holds most words, one has only texts without words.
     rows = [(i, "a", 5 + i % 7) for i in range(3000)] + [(i, "b", 9) for i in range(3000, 3300)] + [(5000, None, 0)]
