@@ -11,6 +11,9 @@ such a variant in common, so equal hashes of variants bring them together:
 Most lines have no near copy.  A word edit leaves one half of the line as it was,
 so only lines that share a half with another line emit their variants.
 
+Equal lines are found at any length.  Blank lines are no text of their own: they part
+paragraphs and stay.
+
 Lines count as earlier by document id, then by place.  A line goes if any earlier
 line is nearly equal, also one that goes itself.
 """
@@ -24,7 +27,7 @@ from sightline.llm.text import WORD, read_table
 from sightline.operators.numbering import number_in_order
 from sightline.session import materialize
 
-#: Shorter lines always stay: one word is too much of them, and they recur by chance.
+#: Shorter lines go only if all their words are equal: one word is too much of them.
 LEAST_WORDS = 8
 
 
@@ -33,7 +36,7 @@ def _hash(*parts: Column, seed: int = 0) -> Column:
 
 
 def _line_table(docs: DataFrame, least_words: int) -> DataFrame:
-    """Each line with enough words: its place, two hashes of its words, and hashes of its halves.
+    """Each line with words: its place, two hashes of its words, and hashes of its halves if it has enough words.
 
     Two lines whose shorter one has n words are compared by their first n // 2
     and their last n - n // 2 words.  A line takes part with n as its own number of
@@ -41,7 +44,7 @@ def _line_table(docs: DataFrame, least_words: int) -> DataFrame:
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
     words = lines.select("doc_id", "text_key", "line", F.regexp_extract_all("value", F.lit(WORD), F.lit(0)).alias("words"))
-    words = words.where(F.size("words") >= least_words).withColumn("n", F.size("words"))
+    words = words.where(F.size("words") > 0).withColumn("n", F.size("words"))
 
     def halves(n: Column) -> list[Column]:
         half = F.floor(n / 2).cast("int")
@@ -49,7 +52,7 @@ def _line_table(docs: DataFrame, least_words: int) -> DataFrame:
 
     return words.select(
         "doc_id", "text_key", "line", "n", _hash("words").alias("name"), _hash("words", seed=3).alias("check"),
-        F.array(*halves(F.col("n")), *halves(F.col("n") - 1)).alias("halves"))
+        F.when(F.col("n") >= least_words, F.array(*halves(F.col("n")), *halves(F.col("n") - 1))).alias("halves"))
 
 
 def _around(words: str, place: str) -> list[Column]:

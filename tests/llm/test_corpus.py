@@ -79,7 +79,15 @@ def test_line_dedup_keeps_the_earliest(spark):
     rows = [(2, f"first\n{LINE}\nshort line"), (1, f"{extra}\nshort line"), (3, f"{LINE.replace('words', 'signs')}\nlast"), (4, LINE.replace("made-up words", "real news"))]
     found = {r.doc_id: (r.text, r.removed) for r in line_dedup.remove_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).select("doc.doc_id", "text", "removed").collect()}
-    assert found == {1: (rows[1][1], 0), 2: ("first\nshort line", 1), 3: ("last", 1), 4: (rows[3][1], 0)}
+    assert found == {1: (rows[1][1], 0), 2: ("first", 2), 3: ("last", 1), 4: (rows[3][1], 0)}
+
+
+def test_line_dedup_finds_equal_lines_of_any_length(spark):
+    license = "Licensed under the Apache License, Version 2.0."
+    rows = [(1, f"{license}\n\none\ntwo words"), (2, f"one\n\n{license}\ntwo signs\n one "), (3, license)]
+    found = {r.doc_id: (r.text, r.removed) for r in line_dedup.remove_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).select("doc.doc_id", "text", "removed").collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\ntwo signs", 3), 3: ("", 1)}
 
 
 def test_byte_model_uses_every_context(spark):
