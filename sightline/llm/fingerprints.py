@@ -2,7 +2,7 @@
 
 A text is the multiset of its paragraphs' sentences.  Each has a hash of 128 bits; the
 fingerprint counts, for every bit, the parts whose hash has it set, modulo
-2 ** 14, along with the number of parts.  So it doesn't depend on the order of the
+2 ** 31, which no text reaches, along with the number of parts.  So it doesn't depend on the order of the
 parts, and the fingerprint of a text to which a part is added (or from which one is
 taken) is the sum (or difference) of both.  Unrelated parts agree in half of
 the bits, so the counts also tell how much two texts have in common.
@@ -15,28 +15,32 @@ from pyspark.sql import functions as F
 
 from sightline.llm.text import read_table
 
-#: Four counters share a 64-bit number; each leaves room for a carry that the next sum removes.
-_COUNTERS, _FIRST_BITS = 0x3FFF3FFF3FFF3FFF, 0x0001000100010001
+#: Two counters share a 64-bit number; each leaves room for a carry that the next sum removes.
+_COUNTERS = 0x7FFFFFFF7FFFFFFF
+#: So many parts are first counted four bits at a time, in 16 bits each, which they can't exceed.
+_GROUP, _FIRST_BITS, _EVEN = 0x7FFF, 0x0001000100010001, 0x0000FFFF0000FFFF
 #: Width of the ranges of ids that one task orders.
 RANGE = 1000
 
 
 def add_up(a: str, b: str) -> str:
-    """SQL for the sum of two packed counters modulo 2 ** 14."""
+    """SQL for the sum of two packed counters modulo 2 ** 31."""
     return f"(({a}) & {_COUNTERS}L) + (({b}) & {_COUNTERS}L) & {_COUNTERS}L"
 
 
 def fingerprint(text: str) -> Column:
-    """The fingerprint of a text column: the number of parts, then 32 packed counters.
+    """The fingerprint of a text column: the number of parts, then 64 numbers of two counters.
 
     A part is a line or a sentence of it.  NULL and empty texts have none.
     """
     parts = rf"filter(split(coalesce({text}, ''), '\\n|(?<=[.!?]) '), part -> part != '')"
     # The hashes are bound to a name, as an array of one, so that each part is hashed only once.
     hashes = f"array(transform({parts}, part -> array(xxhash64(1, part), xxhash64(2, part))))"
-    counts = f"""transform(sequence(0, 31), bit -> aggregate(own, 0L,
-        (sum, hash) -> (sum & {_COUNTERS}L) + (shiftrightunsigned(hash[bit div 16], cast(bit % 16 AS INT)) & {_FIRST_BITS}L),
-        sum -> sum & {_COUNTERS}L))"""
+    groups = f"transform(sequence(0, size(own) div {_GROUP}), at -> slice(own, at * {_GROUP} + 1, {_GROUP}))"
+    fours = f"""transform(sequence(0, 31), bit -> transform(groups, few -> aggregate(few, 0L,
+        (sum, hash) -> sum + (shiftrightunsigned(hash[bit div 16], cast(bit % 16 AS INT)) & {_FIRST_BITS}L))))"""
+    twos = ", ".join(f"aggregate(fours, 0L, (sum, four) -> sum + (shiftrightunsigned(four, {lane}) & {_EVEN}L))" for lane in (0, 16))
+    counts = f"flatten(transform(array({groups}), groups -> flatten(transform({fours}, fours -> array({twos})))))"
     return F.expr(f"transform({hashes}, own -> concat(array(cast(size(own) AS BIGINT)), {counts}))[0]")
 
 
@@ -48,8 +52,8 @@ def likeness(a: str, b: str) -> Column:
     texts, and off by about 0.09 otherwise.
     """
     def sums(x: str) -> str:
-        return f"""flatten(transform(slice({x}, 2, 32), packed -> transform(sequence(0, 48, 16),
-            lane -> cast(2 * (shiftright(packed, lane) & 16383) - {x}[0] AS DOUBLE))))"""
+        return f"""flatten(transform(slice({x}, 2, 64), packed -> transform(array(0, 32),
+            lane -> cast(2 * (shiftright(packed, lane) & {_COUNTERS & 0xFFFFFFFF}L) - {x}[0] AS DOUBLE))))"""
 
     def product(x: str, y: str) -> str:
         return f"aggregate(zip_with({sums(x)}, {sums(y)}, (p, q) -> p * q), 0D, (sum, next) -> sum + next)"

@@ -129,6 +129,15 @@ def test_fingerprints_add_up_and_ignore_order(spark):
         assert spark.sql(f"SELECT {fingerprints.add_up(f'{x}L', f'{y}L')}").first()[0] == both if x is found[0].a[1] else True
 
 
+def test_likeness_of_very_long_texts(spark):
+    # Made-up lines: different ones, half of them exchanged, none in common, and one line repeated.
+    texts = ["".join(f"{name} {i}\n" for i in range(*span)) for name, span in (("a", (0, 45000)), ("a", (22500, 67500)), ("b", (0, 45000)))]
+    row = spark.createDataFrame([(*texts, "same\n" * 45000, "same\n" * 44000)], "a string, half string, other string, same string, fewer string")
+    prints = row.select(*[fingerprints.fingerprint(name).alias(name) for name in row.columns])
+    half, other, same = prints.select(*[fingerprints.likeness(*x) for x in (("a", "half"), ("a", "other"), ("same", "fewer"))]).first()
+    assert abs(half - 0.5) < 0.3 and other < 0.3 and abs(same - 44 / 45) < 1e-9
+
+
 def test_edit_takes_the_next_text(spark, folder):
     texts = sorted({i: t or "" for i, t in ROWS if i}.items())
     found = {r.doc_id: r for r in fingerprints.edited_fingerprints(spark, folder).collect()}
