@@ -11,7 +11,6 @@ Fitting uses bounded samples of marked and unmarked documents; all are scored.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,9 @@ from sightline.llm.text import read_table
 #: Marked documents of each kind, and unmarked documents, used for fitting at most.
 SAMPLE, POOL = 1000, 2000
 ROUNDS, TAUGHT = 5, 60
-SOURCES = 32
+
+#: The place of each known language, and of each known source.
+Places = list[dict[str | None, int]]
 
 
 def content_view(text: Described) -> np.ndarray:
@@ -37,13 +38,28 @@ def content_view(text: Described) -> np.ndarray:
     return np.concatenate([[1.0], shares, shares**2])
 
 
-def metadata_view(text: Described, lang: str | None, source: str | None) -> np.ndarray:
-    """Language and source as indicators, and the layout: length, lines and words per line."""
-    found = np.zeros(4 + 2 * SOURCES)
+def _named(value: object) -> str | None:
+    """A language or source; pandas may write a NULL as NaN."""
+    return value if isinstance(value, str) else None
+
+
+def known_places(marked: pd.DataFrame) -> Places:
+    """A place for each language and source of the marked documents."""
+    return [{value: at for at, value in enumerate(dict.fromkeys(map(_named, marked[name])))} for name in ("lang", "source")]
+
+
+def metadata_view(text: Described, lang: str | None, source: str | None, places: Places) -> np.ndarray:
+    """Language and source as indicators, and the layout: length, lines and words per line.
+
+    Languages that have no place share an indicator, and so do sources.
+    """
+    found = np.zeros(4 + sum(len(own) + 1 for own in places))
     lines = len(text.line_words)
     found[:4] = 1.0, np.log1p(text.n_words) / 5, np.log1p(lines) / 3, np.log1p(text.n_words / max(1, lines)) / 5
-    for place, value in enumerate((lang, source)):
-        found[4 + place * SOURCES + zlib.crc32(f"{value}".encode("utf-8", "replace")) % SOURCES] = 1.0
+    start = 4
+    for own, value in zip(places, (lang, source)):
+        found[start + own.get(_named(value), len(own))] = 1.0
+        start += len(own) + 1
     return found
 
 
@@ -61,10 +77,10 @@ def fit_logistic(inputs: np.ndarray, good: np.ndarray, ridge: float = 1e-3, step
 
 
 class TwoViews:
-    """The weights of both views, and ``blend``: a constant and each view's factor for its log odds."""
+    """The weights of both views, ``blend``: a constant and each view's factor for its log odds, and the ``places`` of known values."""
 
-    def __init__(self, views: list[np.ndarray], blend: np.ndarray):
-        self.views, self.blend = views, blend
+    def __init__(self, views: list[np.ndarray], blend: np.ndarray, places: Places):
+        self.views, self.blend, self.places = views, blend, places
 
     def scores(self, content: np.ndarray, metadata: np.ndarray) -> np.ndarray:
         """Chances of good quality, in columns: by content, by metadata, and by both."""
@@ -73,13 +89,13 @@ class TwoViews:
         return 1 / (1 + np.exp(-np.clip(np.column_stack([odds, both]), -30, 30)))
 
 
-def cotrain(marked: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray]) -> TwoViews:
+def cotrain(marked: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray], places: Places) -> TwoViews:
     """Train on both views (a matrix each) of marked documents and of a pool of unmarked ones.
 
     With fewer than four documents of either kind, everything is judged good.
     """
     if min((good == 1).sum(), (good == 0).sum()) < 4:
-        return TwoViews([np.zeros(x.shape[1]) for x in marked], np.array([5.0, 0.0, 0.0]))
+        return TwoViews([np.zeros(x.shape[1]) for x in marked], np.array([5.0, 0.0, 0.0]), places)
     rank = np.where(good == 1, np.cumsum(good == 1), np.cumsum(good == 0))
     apart = rank % 4 == 0
     known = [[x[~apart], good[~apart]] for x in marked]
@@ -96,14 +112,14 @@ def cotrain(marked: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray])
                                   np.append(known[learner][1], np.full(len(chosen), mark))]
     views = [fit_logistic(*x) for x in known]
     odds = np.stack([np.clip(x[apart] @ w, -30, 30) for x, w in zip(marked, views)], 1)
-    return TwoViews(views, fit_logistic(np.column_stack([np.ones(len(odds)), odds]), good[apart], ridge=1e-2))
+    return TwoViews(views, fit_logistic(np.column_stack([np.ones(len(odds)), odds]), good[apart], ridge=1e-2), places)
 
 
-def _views(frame: pd.DataFrame) -> list[np.ndarray]:
+def _views(frame: pd.DataFrame, places: Places) -> list[np.ndarray]:
     """Both views of each row.  An empty text is described along, so that a frame without rows has the same columns."""
     texts = list(describe([*frame["text"], None]))
     known = zip(texts, [*frame["lang"], None], [*frame["source"], None])
-    return [np.array([content_view(text) for text in texts])[:-1], np.array([metadata_view(*row) for row in known])[:-1]]
+    return [np.array([content_view(text) for text in texts])[:-1], np.array([metadata_view(*row, places) for row in known])[:-1]]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> TwoViews:
@@ -113,7 +129,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> TwoViews:
     unmarked = docs.where("text IS NOT NULL").join(labels.select("doc_id").distinct(), "doc_id", "left_anti")
     chosen = unmarked.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(POOL)
     pool = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", F.xxhash64("text")).limit(2 * POOL).toPandas()
-    return cotrain(_views(marked), marked["quality"].to_numpy(), _views(pool))
+    places = known_places(marked)
+    return cotrain(_views(marked, places), marked["quality"].to_numpy(), _views(pool, places), places)
 
 
 def score_quality(docs: DataFrame, model: TwoViews) -> DataFrame:
@@ -125,7 +142,7 @@ def score_quality(docs: DataFrame, model: TwoViews) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                found = model.scores(*_views(frame))
+                found = model.scores(*_views(frame, model.places))
                 yield pd.DataFrame(found, columns=["by_content", "by_metadata", "score"]).assign(doc_id=frame["doc_id"].to_numpy())[
                     ["doc_id", "by_content", "by_metadata", "score"]]
 

@@ -129,6 +129,15 @@ def test_fingerprints_add_up_and_ignore_order(spark):
         assert spark.sql(f"SELECT {fingerprints.add_up(f'{x}L', f'{y}L')}").first()[0] == both if x is found[0].a[1] else True
 
 
+def test_each_source_has_its_own_weight(spark):
+    # Made-up documents that differ in their source only; every third source is junk.
+    rows = [(i, "the same few words", "en", f"source {i % 90}") for i in range(1080)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("quality"))
+    found = cotraining.score_quality(docs, cotraining.fit_quality(docs, labels)).collect()
+    assert len(found) == 1080 and all((r.by_metadata > 0.5) == (r.doc_id % 3 != 0) == (r.score > 0.5) for r in found)
+
+
 def test_likeness_of_very_long_texts(spark):
     # Made-up lines: different ones, half of them exchanged, none in common, and one line repeated.
     texts = ["".join(f"{name} {i}\n" for i in range(*span)) for name, span in (("a", (0, 45000)), ("a", (22500, 67500)), ("b", (0, 45000)))]
