@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,16 @@ _BYTE_CODES[_IS_SPACE] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def is_space(raw: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 texts are ASCII white space."""
+    return _IS_SPACE[raw]
+
+
+def small_letters(text: str | Column) -> Column:
+    """The text with the letters A-Z made small, and no others."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
