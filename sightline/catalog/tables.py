@@ -47,7 +47,7 @@ def new_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def _grown(spark: SparkSession, folder: str, spec: D.DimensionSpec) -> DataFrame:
     wh = new_warehouse(spark, f"grow-{spec.kind}", folder, seed_dimensions=True, seed_ledger=True)
-    grow_dimensions(wh, _batch_above_mark(spark, folder))
+    grow_dimensions(wh, _batch_above_mark(spark, folder), wh.next_run_id())
     return wh.read_dim(spec)
 
 

@@ -176,6 +176,26 @@ def lookup_date_key(df: DataFrame, dim_date: DataFrame, time_col: str = "created
     return joined.withColumn("date_key", F.coalesce(F.col("_dk"), F.lit(-100)).cast("int")).drop("_day", "_dk")
 
 
+# Dots, hyphens and Unicode white space: what different spellings of a plate differ in.
+SPELLING_SIGNS = r"[.\-\p{IsWhite_Space}]"
+
+
+def merged_members(dim_plate: DataFrame, facts: DataFrame) -> DataFrame:
+    """``plate_key, plate_number, survivor_key`` of plates that another spelling takes the place of.
+
+    Members whose capital letters and digits are equal are one plate.  The one with most facts
+    stays, of equal ones that with the smallest key.  Members without any other sign than dots,
+    hyphens and white space stay as they are, as do NULL ones.
+    """
+    counts = facts.groupBy("plate_key").agg(F.count(F.lit(1)).alias("_facts"))
+    members = dim_plate.withColumn("_text", F.upper(F.regexp_replace("plate_number", SPELLING_SIGNS, ""))).where(F.col("_text") != "")
+    sized = members.join(counts, "plate_key", "left")
+    best = sized.groupBy("_text").agg(
+        F.max_by("plate_key", F.struct(F.coalesce("_facts", F.lit(0)), -F.col("plate_key"))).alias("survivor_key"), F.count(F.lit(1)).alias("_members"))
+    return members.join(best.where(F.col("_members") > 1), "_text").where(F.col("plate_key") != F.col("survivor_key")).select(
+        "plate_key", "plate_number", "survivor_key")
+
+
 def dimension_duplicates(dim_plate: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Natural keys held by two or more members, in either stored dimension."""
     parts = []

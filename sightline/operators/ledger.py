@@ -1,7 +1,7 @@
 """The run ledger: last successful runs, the next load range and change detection.
 
-Each row is one run: ``process_config_id`` 1 is a load, 2 a daily rollup and
-3 a monthly rollup; ``status`` 'SU' is success and 'ER' failure, anything else
+Each row is one run: ``process_config_id`` 1 is a load, 2 a daily rollup,
+3 a monthly rollup and 4 a correction of stored rows; ``status`` 'SU' is success and 'ER' failure, anything else
 is unfinished ('PS' running, 'LR' loaded and waiting to be promoted).  Loads record their inclusive log-id range; rollups also record
 the date-key bounds they covered.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.sources.schemas import CTRL_PROCESS
 
-LOAD, DAILY, MONTHLY = 1, 2, 3
+LOAD, DAILY, MONTHLY, REWRITE = 1, 2, 3, 4
 # Run states: success, failure, in progress, and loaded awaiting promotion.
 SUCCESS, FAILURE, RUNNING, LOADED = "SU", "ER", "PS", "LR"
 LEDGER_COLUMNS = [f.name for f in CTRL_PROCESS.fields]

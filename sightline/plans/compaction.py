@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.ledger import FAILURE, LOAD
-from sightline.plans.warehouse import LOG_SEGMENTS, ROLLUPS, STORED_FACTS, STORED_LEDGER, STORED_LOG, STREAM_CLAIMS, Warehouse
+from sightline.plans.warehouse import LOG_SEGMENTS, ROLLUPS, STORED_FACTS, STORED_LEDGER, STREAM_CLAIMS, Warehouse
 from sightline.sources import schemas as S
 from sightline.sources.tables import read_table, write_table
 
 # Tables without hidden rows, copied as they are.
 WHOLE_TABLES = {
-    "dim_date": S.DIM_DATE, "dim_plate": S.DIM_PLATE, "dim_location": S.DIM_LOCATION, "ctrl_process": STORED_LEDGER,
-    "log_segments": LOG_SEGMENTS, "stream_claims": STREAM_CLAIMS, "images": S.IMAGES, "quarantine_files": S.CAPTURE_FILES,
+    "dim_date": S.DIM_DATE, "ctrl_process": STORED_LEDGER, "log_segments": LOG_SEGMENTS, "stream_claims": STREAM_CLAIMS,
+    "quarantine_files": S.CAPTURE_FILES,
 }
 
 
@@ -27,7 +27,8 @@ def compact_warehouse(wh: Warehouse, root: str) -> Warehouse:
     """Copy ``wh`` into the unused folder ``root``, without rows that no reader sees.
 
     Left out are the facts of failed loads, rollup rows of failed runs or of
-    periods that a later run replaced, and log segments that were never committed.
+    periods that a later run replaced, partitions that a correction wrote anew,
+    and log segments that were never committed.
     Facts of a load that waits for its promotion stay.  The old folder is left as it
     is: readers move to the copy, and its owner removes it when they have.
     """
@@ -36,8 +37,10 @@ def compact_warehouse(wh: Warehouse, root: str) -> Warehouse:
         write_table(read_table(wh.spark, wh.path(table), schema, missing_ok=True), copy.path(table), mode="errorifexists")
 
     segments = wh.read_log_segments().select("segment").distinct()
-    log = read_table(wh.spark, wh.path("raw_logs"), STORED_LOG, missing_ok=True).join(F.broadcast(segments), "segment", "left_semi")
-    write_table(log.repartitionByRange("segment", "id"), copy.path("raw_logs"), partition_by=["segment"], sort_within=["id"])
+    log = wh.read_stored("raw_logs").join(F.broadcast(segments), "segment", "left_semi")
+    copy.append_rows("raw_logs", log.repartitionByRange("segment", "id"), sort_within=["id"])
+    for table in ("dim_plate", "dim_location", "merged_plates", "images"):
+        copy.append_rows(table, wh.read_stored(table))
 
     # Ranges keep a run's month in few files, and still split a large one over tasks.
     live = wh.run_ids(LOAD).where(F.col("status") != FAILURE).select("process_id")

@@ -29,7 +29,7 @@ def ingest_captures(wh: Warehouse, captures: DataFrame, files: DataFrame, stream
     wh.append_log_segment(rows, segment)
     appended = wh.read_log_segment(segment)
     unstored = captures.join(wh.read_images().select("capture_id"), "capture_id", "left_anti")
-    wh.append_images(attach_images(unstored, files, wh.zone))
+    wh.append_images(attach_images(unstored, files, wh.zone), segment)
     stats = appended.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).collect()[0]
     wh.commit_log_segment(segment, stats[0], stats[1], stats[2], stream, batch_id)
     return appended

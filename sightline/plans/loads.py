@@ -9,20 +9,26 @@ a retry of the same range reuses those members and equals a clean run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.keys import UNKNOWN_KEY
 from sightline.operators.dimensions import (
-    LOCATION, PLATE, dimension_stats, hot_match_keys, member_candidates, unseen_members,
+    LOCATION, PLATE, hot_match_keys, member_candidates, unseen_members,
 )
 from sightline.operators.joins import BROADCAST_MAX_ROWS
 from sightline.operators.numbering import number_in_order
 from sightline.operators.facts import extract_batch, key_batch, load_facts
 from sightline.operators.ledger import FAILURE, LOAD, LOADED, RUNNING, SUCCESS, next_batch_range
+from sightline.plans.claims import claim_run, release_run
 from sightline.plans.runs import SKIPPED, RunResult, StepHook, step
 from sightline.plans.warehouse import Warehouse
+from sightline.operators.run_summary import load_run_summary
 from sightline.session import materialize
+from sightline.sources.schemas import LOAD_SUMMARY
+from sightline.sources.tables import read_table, write_table
 
 
 def next_range(wh: Warehouse) -> tuple[int, int] | None:
@@ -31,8 +37,8 @@ def next_range(wh: Warehouse) -> tuple[int, int] | None:
     return None if not rows else (int(rows[0]["start_log_id"]), int(rows[0]["end_log_id"]))
 
 
-def grow_dimensions(wh: Warehouse, batch: DataFrame) -> tuple[DataFrame, int]:
-    """Append every unseen plate and location of ``batch`` to the dimensions.
+def grow_dimensions(wh: Warehouse, batch: DataFrame, process_id: int) -> tuple[DataFrame, int]:
+    """Append every unseen plate and location of ``batch`` to the dimensions, under the run's id.
 
     Returns the batch's member candidates (materialized: they also identify
     hot keys) and the number of rows with a plate.
@@ -42,13 +48,13 @@ def grow_dimensions(wh: Warehouse, batch: DataFrame) -> tuple[DataFrame, int]:
     candidates = materialize(member_candidates(batch, [PLATE, LOCATION]), "candidates")
     plate_rows = candidates.where(F.col("kind") == PLATE.kind).agg(F.sum("rows")).collect()[0][0]
     for spec in (PLATE, LOCATION):
-        dim = wh.read_dim(spec)
-        rows, top = dimension_stats(dim, spec)
+        dim = wh.read_lookup_dim(spec)
+        rows, top = wh.largest_key(spec)
         unseen = unseen_members(candidates, dim if rows else None, spec, broadcast=rows <= BROADCAST_MAX_ROWS)
         # Steady-state batches often bring no new member of a kind; numbering
         # and writing are then skipped.
         if not unseen.isEmpty():
-            wh.append_dim(spec, number_in_order(unseen, ["match_key"], spec.key, top))
+            wh.append_dim(spec, number_in_order(unseen, ["match_key"], spec.key, top), process_id)
     return candidates, int(plate_rows or 0)
 
 
@@ -61,21 +67,6 @@ def unknown_key_counts(facts: DataFrame) -> dict:
     return {k: int(row[k]) for k in ("date", "plate", "location")}
 
 
-def abandon_stale_loads(wh: Warehouse) -> list[int]:
-    """Mark load runs still 'running' as failed, hiding their partial facts.
-
-    With one writer per warehouse, a load that is still recorded as running
-    when the next one starts was lost with its driver.  Runs loaded and
-    waiting for promotion are left alone.
-    """
-    stale = [r["id"] for r in wh.read_ledger().where(
-        (F.col("process_config_id") == LOAD) & (F.col("status") == RUNNING)).select("id").collect()]
-    for run_id in stale:
-        row = wh.read_ledger().where(F.col("id") == run_id).collect()[0]
-        wh.record_run(run_id, LOAD, FAILURE, row["start_log_id"], row["end_log_id"], created_at=row["created_at"])
-    return stale
-
-
 def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_log_id: int | None,
                process_id: int | None = None, after_step: StepHook = None,
                stream: tuple[str, int] | None = None, promote: bool = True) -> RunResult:
@@ -88,18 +79,19 @@ def load_batch(wh: Warehouse, batch: DataFrame, start_log_id: int | None, end_lo
     them back, key and write the facts, count unknown keys, commit.
     ``stream`` = (stream name, micro-batch id) records which micro-batch the
     run serves, so a replayed micro-batch is recognized.
+
+    Without a ``process_id`` the run takes over: loads still under way are given up.
     """
-    abandon_stale_loads(wh)
-    pid = int(process_id) if process_id is not None else wh.next_run_id()
+    pid = int(process_id) if process_id is not None else claim_run(wh, LOAD)
     started = wh.clock()
     wh.record_run(pid, LOAD, RUNNING, start_log_id, end_log_id, created_at=started)
     if stream is not None:
         wh.claim_stream_batch(stream[0], stream[1], pid)
     try:
-        candidates, plate_rows = grow_dimensions(wh, batch)
+        candidates, plate_rows = grow_dimensions(wh, batch, pid)
         step(after_step, "dimensions")
         keyed = key_batch(
-            batch, wh.read_dim_date(), wh.read_dim(PLATE), wh.read_dim(LOCATION),
+            batch, wh.read_dim_date(), wh.read_lookup_dim(PLATE), wh.read_lookup_dim(LOCATION),
             hot_plates=hot_match_keys(candidates, PLATE, plate_rows),
             hot_locations=hot_match_keys(candidates, LOCATION, plate_rows),
         )
@@ -126,12 +118,20 @@ def load_range(wh: Warehouse, start_log_id: int, end_log_id: int, process_id: in
     return load_batch(wh, batch, start_log_id, end_log_id, process_id, after_step, promote=promote)
 
 
-def incremental_load(wh: Warehouse, process_id: int | None = None, after_step: StepHook = None) -> RunResult:
-    """Load every log row above the high-water mark; skipped when none is new."""
+def incremental_load(wh: Warehouse, process_id: int | None = None, after_step: StepHook = None,
+                     take_over: bool = False) -> RunResult:
+    """Load every log row above the high-water mark; skipped when none is new.
+
+    ``LoadBusy`` is raised if another load is under way, unless ``take_over`` says that it was lost.
+    """
+    # The mark is read under the claim: an earlier reading could miss a load that has just ended.
+    pid = process_id if process_id is not None else claim_run(wh, LOAD, take_over)
     rng = next_range(wh)
     if rng is None:
+        if process_id is None:
+            release_run(wh, pid)
         return RunResult(LOAD, SKIPPED)
-    return load_range(wh, rng[0], rng[1], process_id, after_step)
+    return load_range(wh, rng[0], rng[1], pid, after_step)
 
 
 def retry_load(wh: Warehouse, failed_process_id: int, process_id: int | None = None,
@@ -187,7 +187,24 @@ def staged_catch_up(wh: Warehouse, cut_points: list[int]) -> list[RunResult]:
     return results
 
 
+def summarize_loads(wh: Warehouse, as_of: dict[int, dt.date] | None = None) -> DataFrame:
+    """Add a row to the table ``load_summary`` for each successful load that has none; returns the table.
+
+    A run's day is the one it started on, unless ``as_of`` names another, as for a load that
+    makes up for an earlier one.
+    """
+    table = wh.path("load_summary")
+    written = read_table(wh.spark, table, LOAD_SUMMARY, missing_ok=True)
+    days = wh.spark.createDataFrame(list((as_of or {}).items()), "process_id long, _as_of date")
+    runs = wh.read_ledger().where((F.col("process_config_id") == LOAD) & (F.col("status") == SUCCESS)).select(
+        F.col("id").alias("process_id"), F.to_date("created_at").alias("as_of")).join(written.select("process_id"), "process_id", "left_anti")
+    runs = runs.join(days, "process_id", "left").select("process_id", F.coalesce("_as_of", "as_of").alias("as_of"))
+    summary = load_run_summary(wh.read_facts(), runs, wh.read_stored("dim_plate"), wh.read_stored("dim_location"))
+    write_table(summary.select(*LOAD_SUMMARY.names).coalesce(1), table)
+    return read_table(wh.spark, table, LOAD_SUMMARY)
+
+
 __all__ = [
     "SKIPPED", "incremental_load", "load_batch", "load_range", "retry_load", "rollback_load", "promote_load",
-    "full_history_load", "staged_catch_up", "next_range",
+    "full_history_load", "summarize_loads", "staged_catch_up", "next_range",
 ]

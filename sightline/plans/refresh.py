@@ -23,6 +23,7 @@ from sightline.operators.rollups import (
     daily_counts, date_range_bounds, label_daily, monthly_counts, trailing_days_window,
     two_month_window,
 )
+from sightline.plans.claims import claim_run
 from sightline.plans.runs import SKIPPED, RunResult, StepHook, step
 from sightline.plans.warehouse import Warehouse
 
@@ -55,7 +56,7 @@ def run_rollup(wh: Warehouse, config_id: int, bounds: tuple, process_id: int | N
     when a rollup is rebuilt as of an earlier state.
     """
     lo_log, hi_log, lo_key, hi_key = bounds
-    pid = int(process_id) if process_id is not None else wh.next_run_id()
+    pid = int(process_id) if process_id is not None else claim_run(wh, config_id)
     started = wh.clock()
     wh.record_run(pid, config_id, RUNNING, lo_log, hi_log, lo_key, hi_key, created_at=started)
     try:

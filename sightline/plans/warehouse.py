@@ -8,11 +8,12 @@ Plain Parquet has no update or delete, so no job rewrites another run's files:
   (days or months) the run replaces.  Each period belongs to the latest
   successful run that claims it, so a successful run replaces exactly its
   periods and a failed run changes nothing.
-* Dimensions, the ledger and the log's appended segments only grow.  A ledger
-  row is written when a run starts and again when it ends; the latest row of a
-  run is its state, and the final row is the commit point.
-
-One writer per warehouse is assumed; a scheduler enforces that.
+* Dimension members are appended under ``process_id=<run>``, log rows and images
+  under ``segment=<n>``.  The ledger only grows.  A ledger row is written when
+  a run starts and again when it ends; the latest row of a run is its state,
+  and the final row is the commit point.
+* A correction writes the partitions it changes again under ``rewrite_id=<run>`` and
+  names those they stand for.  Readers follow once the correction has succeeded.
 """
 
 from __future__ import annotations
@@ -20,25 +21,33 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.captures import DEFAULT_ZONE
 from sightline.functions.calendar import DEFAULT_FISCAL_OFFSET
 from sightline.operators.dates import date_dimension, extend_date_dimension
-from sightline.operators.dimensions import LOCATION, PLATE, DimensionSpec
-from sightline.operators.ledger import DAILY, FAILURE, LEDGER_COLUMNS, LOAD, MONTHLY, SUCCESS
+from sightline.operators.dimensions import LOCATION, PLATE, DimensionSpec, dimension_stats
+from sightline.operators.ledger import DAILY, FAILURE, LEDGER_COLUMNS, LOAD, MONTHLY, REWRITE, SUCCESS
 from sightline.sources import schemas as S
 from sightline.sources.tables import read_table, write_table
 
 STORED_FACTS = S.with_fields(
     S._schema(*[(f.name, f.dataType) for f in S.FCT_LOGS.fields if f.name not in ("is_active", "process_id")]),
-    ("process_id", S.BIGINT), ("month_key", S.INT),
+    ("process_id", S.BIGINT), ("month_key", S.INT), ("rewrite_id", S.BIGINT),
 )
+REWRITE_ID = ("rewrite_id", S.BIGINT)
 STORED_LEDGER = S.with_fields(S.CTRL_PROCESS, ("revision", S.BIGINT))
 DAILY_PERIODS = S._schema(("date_key", S.INT), ("process_id", S.BIGINT))
 MONTHLY_PERIODS = S._schema(("calendar_year_month", S.STRING), ("process_id", S.BIGINT))
-STORED_LOG = S.with_fields(S.RAW_LOGS, ("segment", S.BIGINT))
+STORED_LOG = S.with_fields(S.RAW_LOGS, ("segment", S.BIGINT), REWRITE_ID)
+STORED_IMAGES = S.with_fields(S.IMAGES, ("segment", S.BIGINT), REWRITE_ID)
+# Former spellings and keys of merged plates, and the key that took their place.
+MERGED_PLATES = S._schema(
+    ("plate_key", S.BIGINT), ("plate_number", S.STRING), ("survivor_key", S.BIGINT), ("process_id", S.BIGINT), REWRITE_ID,
+)
+# Partitions that a correction wrote anew: their folders within the table.
+REWRITTEN = S._schema(("table_name", S.STRING), ("folder", S.STRING), ("process_id", S.BIGINT))
 LOG_SEGMENTS = S._schema(
     ("segment", S.BIGINT), ("first_id", S.BIGINT), ("last_id", S.BIGINT), ("rows", S.BIGINT),
     ("stream", S.STRING), ("batch_id", S.BIGINT), ("committed_at", S.LOCAL_TS),
@@ -49,7 +58,21 @@ ROLLUPS = {
     DAILY: ("agg_daily", "agg_daily_periods", S.AGG_DAILY, DAILY_PERIODS, "date_key"),
     MONTHLY: ("agg_monthly", "agg_monthly_periods", S.AGG_MONTHLY, MONTHLY_PERIODS, "calendar_year_month"),
 }
-DIMENSIONS = {PLATE.kind: ("dim_plate", S.DIM_PLATE), LOCATION.kind: ("dim_location", S.DIM_LOCATION)}
+DIMENSIONS = {PLATE.kind: "dim_plate", LOCATION.kind: "dim_location"}
+# Tables whose partitions can be written anew, and what they are partitioned by.
+CORRECTABLE = {
+    "fct_logs": (STORED_FACTS, ["process_id", "month_key"]),
+    "dim_plate": (S.with_fields(S.DIM_PLATE, ("process_id", S.BIGINT), REWRITE_ID), ["process_id"]),
+    "dim_location": (S.with_fields(S.DIM_LOCATION, ("process_id", S.BIGINT), REWRITE_ID), ["process_id"]),
+    "merged_plates": (MERGED_PLATES, ["process_id"]),
+    "raw_logs": (STORED_LOG, ["segment"]),
+    "images": (STORED_IMAGES, ["segment"]),
+}
+
+
+def partition_folder(table: str) -> Column:
+    """The folder of a stored row within its table."""
+    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in [*CORRECTABLE[table][1], "rewrite_id"]])
 
 
 class Warehouse:
@@ -66,6 +89,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.log_sources = list(log_sources)
         self.zone = zone
+        # A reader of a published version keeps to that version's copy of the ledger.
+        self.pinned_ledger: str | None = None
 
     # -- layout ---------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -74,6 +99,29 @@ class Warehouse:
     def _read(self, table: str, schema) -> DataFrame:
         return read_table(self.spark, self.path(table), schema, missing_ok=True)
 
+    def append_rows(self, table: str, rows: DataFrame, rewrite_id: int = 0, sort_within: list[str] | None = None) -> None:
+        """Append rows to a correctable table, under the partitions they name."""
+        schema, partitions = CORRECTABLE[table]
+        stored = rows.withColumn("rewrite_id", F.lit(int(rewrite_id)).cast("bigint")).select(*[f.name for f in schema.fields])
+        write_table(stored, self.path(table), partition_by=[*partitions, "rewrite_id"], sort_within=sort_within)
+
+    def read_stored(self, table: str) -> DataFrame:
+        """The rows of a correctable table as the latest successful corrections left them.
+
+        Whether a warehouse has been corrected at all is known from its folders, so
+        that others read without further joins.  The lists joined here have a row
+        for each correction, or for each partition one wrote anew.
+        """
+        rows = self._read(table, CORRECTABLE[table][0])
+        rewritten = self._read("rewritten", REWRITTEN)
+        if not rewritten.inputFiles():
+            return rows
+        done = self.run_ids(REWRITE, (SUCCESS,)).select("process_id")
+        replaced = rewritten.where(F.col("table_name") == table).join(done, "process_id", "left_semi").select(F.col("folder").alias("_folder"))
+        valid = done.select(F.col("process_id").alias("rewrite_id")).unionAll(self.spark.range(1))
+        return (rows.join(F.broadcast(valid), "rewrite_id", "left_semi").withColumn("_folder", partition_folder(table))
+                .join(F.broadcast(replaced), "_folder", "left_anti").drop("_folder"))
+
     @classmethod
     def create(cls, spark: SparkSession, root: str, calendar: tuple[str, str], *,
                fiscal_offset: int = DEFAULT_FISCAL_OFFSET, dim_plate: DataFrame | None = None,
@@ -88,9 +136,9 @@ class Warehouse:
         write_table(date_dimension(spark, calendar[0], calendar[1], fiscal_offset).coalesce(1), wh.path("dim_date"))
 
         if dim_plate is not None:
-            write_table(dim_plate.select("plate_key", "plate_number"), wh.path("dim_plate"))
+            wh.append_dim(PLATE, dim_plate, 0)
         if dim_location is not None:
-            write_table(dim_location.select("location_key", "location_id"), wh.path("dim_location"))
+            wh.append_dim(LOCATION, dim_location, 0)
         if ledger is not None:
             write_table(ledger.select(*LEDGER_COLUMNS).withColumn("revision", F.lit(0).cast("bigint")),
                         wh.path("ctrl_process"))
@@ -111,7 +159,7 @@ class Warehouse:
     # -- ledger ---------------------------------------------------------------
     def read_ledger(self) -> DataFrame:
         """The latest state of every run: one row per id."""
-        rows = self._read("ctrl_process", STORED_LEDGER)
+        rows = self._read(self.pinned_ledger or "ctrl_process", STORED_LEDGER)
         latest = rows.groupBy("id").agg(F.max_by(F.struct(*LEDGER_COLUMNS), "revision").alias("r"))
         return latest.select(*[F.col(f"r.{c}").alias(c) for c in LEDGER_COLUMNS])
 
@@ -122,6 +170,8 @@ class Warehouse:
     def record_run(self, run_id: int, config_id: int, status: str, start_log_id=None, end_log_id=None,
                    start_date_key=None, end_date_key=None, created_at: dt.datetime | None = None) -> None:
         """Append one state of a run to the ledger; the latest state wins on read."""
+        if self.pinned_ledger:
+            raise PermissionError("a published version can only be read")
         now = self.clock()
         # Counted up per run, so that a clock set back can't revive an earlier state.
         latest = self._read("ctrl_process", STORED_LEDGER).where(F.col("id") == int(run_id)).agg(F.max("revision")).collect()[0][0]
@@ -151,8 +201,8 @@ class Warehouse:
         """Add the days of ``[begin, end]`` the calendar lacks; returns how many.
 
         Existing days keep their rows, so ``date_key`` stays unique.  Facts
-        already loaded keep their keys; rows dated on a new day resolve to it
-        in later loads.
+        already loaded keep their keys until ``corrections.extend_calendar`` gives them
+        theirs; rows dated on a new day resolve to it in later loads.
         """
         fresh = extend_date_dimension(self.read_dim_date(), begin, end, fiscal_offset).checkpoint(eager=True)
         added = fresh.count()
@@ -161,12 +211,23 @@ class Warehouse:
         return added
 
     def read_dim(self, spec: DimensionSpec) -> DataFrame:
-        table, schema = DIMENSIONS[spec.kind]
-        return self._read(table, schema)
+        return self.read_stored(DIMENSIONS[spec.kind]).select(spec.key, spec.name)
+
+    def read_lookup_dim(self, spec: DimensionSpec) -> DataFrame:
+        """The dimension with the spellings of merged members, which lead to the key that took their place."""
+        dim = self.read_dim(spec)
+        if spec is not PLATE:
+            return dim
+        return dim.unionByName(self.read_stored("merged_plates").select(F.col("survivor_key").alias("plate_key"), "plate_number"))
+
+    def largest_key(self, spec: DimensionSpec) -> tuple[int, int]:
+        """Rows ever stored for a dimension, and the largest key given, also to members since removed."""
+        table = DIMENSIONS[spec.kind]
+        return dimension_stats(self._read(table, CORRECTABLE[table][0]), spec)
 
-    def append_dim(self, spec: DimensionSpec, rows: DataFrame) -> None:
-        table, _ = DIMENSIONS[spec.kind]
-        write_table(rows.select(spec.key, spec.name), self.path(table))
+    def append_dim(self, spec: DimensionSpec, rows: DataFrame, process_id: int) -> None:
+        """Add members under the run that found them, 0 for those a warehouse starts with."""
+        self.append_rows(DIMENSIONS[spec.kind], rows.select(spec.key, spec.name, F.lit(int(process_id)).cast("bigint").alias("process_id")))
 
     # -- the log --------------------------------------------------------------
     def read_log(self) -> DataFrame:
@@ -197,19 +258,16 @@ class Warehouse:
         return both.select(F.explode(F.array("lo", "hi")).alias("id")).where(F.col("id").isNotNull())
 
     def append_log_segment(self, rows: DataFrame, segment: int) -> None:
-        write_table(rows.withColumn("segment", F.lit(int(segment)).cast("bigint")), self.path("raw_logs"),
-                    partition_by=["segment"], sort_within=["id"])
+        self.append_rows("raw_logs", rows.withColumn("segment", F.lit(int(segment)).cast("bigint")), sort_within=["id"])
 
     def read_appended_log(self) -> DataFrame:
         """Rows of all committed appended segments."""
-        stored = self._read("raw_logs", STORED_LOG)
         committed = self._read("log_segments", LOG_SEGMENTS).select("segment").distinct()
-        return stored.join(F.broadcast(committed), "segment", "left_semi").drop("segment")
+        return self.read_stored("raw_logs").join(F.broadcast(committed), "segment", "left_semi").select(*S.RAW_LOGS.names)
 
     def read_log_segment(self, segment: int) -> DataFrame:
         """The rows of one appended segment, committed or not."""
-        stored = self._read("raw_logs", STORED_LOG)
-        return stored.where(F.col("segment") == int(segment)).drop("segment")
+        return self.read_stored("raw_logs").where(F.col("segment") == int(segment)).select(*S.RAW_LOGS.names)
 
     def commit_log_segment(self, segment: int, first_id, last_id, rows: int, stream: str | None = None,
                            batch_id: int | None = None) -> None:
@@ -226,14 +284,12 @@ class Warehouse:
         return max(int(value or 0), int(committed or 0)) + 1
 
     # -- facts ----------------------------------------------------------------
-    def append_facts(self, facts: DataFrame) -> None:
-        stored = facts.withColumn(
-            "month_key", F.when(F.col("date_key") > 0, F.floor(F.col("date_key") / 100)).otherwise(-1).cast("int")
-        ).select(*[f.name for f in STORED_FACTS.fields])
-        write_table(stored, self.path("fct_logs"), partition_by=["process_id", "month_key"], sort_within=["date_key"])
+    def append_facts(self, facts: DataFrame, rewrite_id: int = 0) -> None:
+        month = F.when(F.col("date_key") > 0, F.floor(F.col("date_key") / 100)).otherwise(-1).cast("int")
+        self.append_rows("fct_logs", facts.withColumn("month_key", month), rewrite_id, sort_within=["date_key"])
 
     def read_stored_facts(self) -> DataFrame:
-        return self._read("fct_logs", STORED_FACTS)
+        return self.read_stored("fct_logs")
 
     def read_facts(self, keep_month_key: bool = False) -> DataFrame:
         """Visible facts with ``is_active``: runs not failed; active once successful.
@@ -306,11 +362,12 @@ class Warehouse:
         return self.read_rollup(MONTHLY)
 
     # -- uploads --------------------------------------------------------------
-    def append_images(self, images: DataFrame) -> None:
-        write_table(images.select("capture_id", "image", "content"), self.path("images"))
+    def append_images(self, images: DataFrame, segment: int = 0) -> None:
+        """Store images under the log segment they came with, 0 without one."""
+        self.append_rows("images", images.withColumn("segment", F.lit(int(segment)).cast("bigint")))
 
     def read_images(self) -> DataFrame:
-        return self._read("images", S.IMAGES)
+        return self.read_stored("images").select(*S.IMAGES.names)
 
     def append_quarantine(self, files: DataFrame) -> None:
         write_table(files.select("capture_id", "ordinal", "content"), self.path("quarantine_files"))

@@ -56,6 +56,11 @@ AGG_MONTHLY = _schema(
     ("dt_last_changed", LOCAL_TS), ("process_id", BIGINT), ("is_active", BOOLEAN),
 )
 IMAGES = _schema(("capture_id", BIGINT), ("image", STRING), ("content", BINARY))
+LOAD_SUMMARY = _schema(
+    ("process_id", BIGINT), ("first_log_id", BIGINT), ("last_log_id", BIGINT), ("as_of", DATE), ("facts", BIGINT),
+    ("late_facts", BIGINT), ("new_plates", BIGINT), ("new_locations", BIGINT), ("unknown_dates", BIGINT),
+    ("unknown_plates", BIGINT), ("unknown_locations", BIGINT),
+)
 
 INPUT_SCHEMAS = {
     "raw_logs": RAW_LOGS,
