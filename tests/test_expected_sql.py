@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from sightline.catalog import movements, reports, tables, uploads, warehouse_jobs
+from sightline.catalog import corrections, movements, reports, tables, uploads, warehouse_jobs
 
 REPORTS = [
     "daily_counts", "monthly_counts", "calendar_attributes", "fiscal_attributes", "lookup_date_key",
@@ -28,6 +28,8 @@ WAREHOUSE_JOBS = [
     "warehouse_cycle", "stale_daily_days",
 ]
 
+CORRECTIONS = ["extend_calendar", "erase_plate", "merge_plate_spellings", "load_run_summary"]
+
 
 def _check(spark, module, name, folder):
     sql = getattr(module, name.upper() + "_SQL")
@@ -63,3 +65,8 @@ def test_upload_jobs_odd(spark, odd, name):
 @pytest.mark.parametrize("name", WAREHOUSE_JOBS)
 def test_warehouse_jobs_small(spark, small, name):
     _check(spark, warehouse_jobs, name, small)
+
+
+@pytest.mark.parametrize("name", CORRECTIONS)
+def test_corrections_odd(spark, odd, name):
+    _check(spark, corrections, name, odd)
