@@ -71,7 +71,20 @@ def materialize(df, name: str):
     RDD checkpoint computes it twice), and the table survives the loss of an
     executor because the scratch root is shared.
     """
+    return materialize_for_now(df, name)[0]
+
+
+def materialize_for_now(df, name: str):
+    """As ``materialize``, with a function that removes the table again.
+
+    For large tables that are only needed until the next one is written.
+    """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def remove() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
