@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,12 @@ from pyspark.sql import functions as F
 from sightline.llm.text import read_table, tokenizer_file
 
 SPACE = "▁"
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 600_000
+#: Words whose ids a process remembers, in bytes with what a dictionary needs for each.
+REMEMBERED_BYTES, ENTRY_BYTES = 24 << 20, 200
+#: Neighbouring pieces of which a process remembers whether they are valid.
+REMEMBERED_PAIRS = 200_000
+#: Texts whose ids are handed on together.
+TEXTS_AT_ONCE = 200
 NEVER = float("inf")
 
 #: A word with the spaces before it, signs and digits likewise, spaces alone, or a line break.
@@ -64,6 +69,7 @@ class Pieces:
                 self.automaton.add_word(name, (self.ids[name], len(name)))
         self.automaton.make_automaton()
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _find_halves(self, name: str) -> bool:
         """Find the two pieces whose merge makes ``name``; pieces that no merge makes are unused."""
@@ -111,6 +117,8 @@ class Pieces:
                 pair = last[start] * size + piece
                 valid = stable.get(pair)
                 if valid is None:
+                    if len(stable) > REMEMBERED_PAIRS:
+                        stable.clear()
                     valid = stable[pair] = self._stable(self.names[last[start]], self.names[piece])
                 if not valid:
                     continue
@@ -147,16 +155,16 @@ class Pieces:
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; none for an empty or NULL one."""
         known, found = self.known, []
-        if len(known) > REMEMBERED:
-            known.clear()
-        if len(self.stable_pairs) > REMEMBERED:
-            self.stable_pairs.clear()
         for chunk in _chunks.findall((SPACE + text).replace(" ", SPACE)) if text else []:
             ids = known.get(chunk)
             if ids is None:
                 ids = self._encode_chunk(chunk)
                 if len(chunk) < 64:
+                    if self.known_bytes > REMEMBERED_BYTES:
+                        known.clear()
+                        self.known_bytes = 0
                     known[chunk] = ids
+                    self.known_bytes += len(chunk) + len(ids) + ENTRY_BYTES
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 
@@ -200,7 +208,17 @@ def decode_ids(rows: DataFrame, path: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its ids, their number, and whether decoding them gives the text back."""
     path = tokenizer_file("piece_bpe_32k.model")
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, path), path)
-    same = F.col("text") == F.coalesce("doc.text", F.lit(""))
-    return decoded.select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("restored"))
+
+    # Both ways in one function, as two would keep the vocabulary in two processes, and few texts
+    # at a time, as lists of ids take several times their room while they are handed on.
+    def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            for at in range(0, len(part), TEXTS_AT_ONCE):
+                texts = part.slice(at, TEXTS_AT_ONCE).to_pylist()
+                ids = [pieces(path).encode(text) for text in texts]
+                restored = [pieces(path).decode(own) == (text or "") for own, text in zip(ids, texts)]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(restored)], ["ids", "restored"])
+
+    encode = F.arrow_udf(encode, "struct<ids: array<int>, restored: boolean>")
+    found = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.restored")
