@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.text import WORD, read_table
 from sightline.operators.numbering import number_in_order
-from sightline.session import materialize
+from sightline.session import materialize, materialize_for_now
 
 #: Shorter lines go only if all their words are equal: one word is too much of them.
 LEAST_WORDS = 8
@@ -86,7 +86,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     variants = close.select("number", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("gone")).select(
         "number", "gone", _hash(*_around("words", "gone")).alias("rest"))
-    variants = materialize(variants, "line-variants")
+    variants, remove_variants = materialize_for_now(variants, "line-variants")
     earliest = variants.groupBy("rest", "gone").agg(F.min("number").alias("other"), F.max("number").alias("last")).where("other != last")
     replaced = variants.join(earliest.drop("last"), ["rest", "gone"]).select("number", "gone", "other", F.lit(True).alias("both"))
     inserted = variants.join(close.select(F.col("name").alias("rest"), F.col("number").alias("other")), "rest").select(
@@ -96,7 +96,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     one_edit = F.concat(*_around("words", "gone")) == F.when(
         F.col("both"), F.concat(*_around("other_words", "gone"))).otherwise(F.col("other_words"))
     later = pairs.join(close, "number").join(others, "other").where(one_edit).select(F.greatest("number", "other").alias("number"))
-    later = close.join(later.distinct(), "number").select("name")
+    later = materialize(close.join(later.distinct(), "number").select("name"), "later-lines")
+    remove_variants()
 
     kept = firsts.join(later, "name", "left_anti").select(*same, "first")
     gone = lines.join(kept, same, "left").where(F.col("first").isNull() | (F.col("first") != place))
