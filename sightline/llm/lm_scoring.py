@@ -12,6 +12,8 @@ each block gets the scores of its own runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +31,25 @@ END = np.uint64(0x5E17)
 PART = "kind string, bucket long, block long, codes binary, counts binary"
 
 
+def _planes(codes: np.ndarray) -> bytes:
+    """Codes with their first bytes together, then their second ones, and so on, which compresses better."""
+    return codes.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _codes(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def _counts(raw: bytes, size: int) -> np.ndarray:
+    """The packed counts of so many codes."""
+    return np.frombuffer(raw, f"u{len(raw) // size}" if size else np.uint8).astype(np.int64)
+
+
 def _words(texts: list[str | None]) -> list[np.ndarray]:
     return [np.append(words, END) for words in word_hashes(texts, lower=True)]
 
@@ -68,7 +89,7 @@ def _count_block(buckets: int):
             ends = np.searchsorted(bucket[order], np.arange(1, buckets + 1, dtype=np.uint64))
             for at, own in enumerate(np.split(order, ends[:-1])):
                 if len(own):
-                    rows.append((kind, at, key[0], codes[own].tobytes(), counts[own].tobytes()))
+                    rows.append((kind, at, key[0], _planes(codes[own]), _packed(counts[own])))
         return pd.DataFrame(rows, columns=["kind", "bucket", "block", "codes", "counts"])
 
     return count
@@ -76,16 +97,16 @@ def _count_block(buckets: int):
 
 def _add_bucket(frame: pd.DataFrame) -> pd.DataFrame:
     """Totals over all blocks: of words for each block that has them, of runs once, beside each block's runs."""
-    codes = [np.frombuffer(x, np.uint64) for x in frame["codes"]]
-    distinct, totals = _added(codes, [np.frombuffer(x, np.int64) for x in frame["counts"]])
+    codes = [_codes(x) for x in frame["codes"]]
+    distinct, totals = _added(codes, [_counts(x, len(own)) for x, own in zip(frame["counts"], codes)])
     kind, bucket = frame["kind"][0], frame["bucket"][0]
     if kind == "word":
         rows = [("total", bucket, int((totals > 0).sum()), b"", totals.sum().tobytes())]
-        rows += [(kind, bucket, block, own.tobytes(), totals[np.searchsorted(distinct, own)].tobytes())
+        rows += [(kind, bucket, block, _planes(own), _packed(totals[np.searchsorted(distinct, own)]))
                  for block, own in zip(frame["block"], codes)]
     else:
-        rows = [("all runs", bucket, -1, distinct.tobytes(), totals.tobytes())]
-        rows += [(kind, bucket, block, own.tobytes(), b"") for block, own in zip(frame["block"], codes)]
+        rows = [("all runs", bucket, -1, _planes(distinct), _packed(totals))]
+        rows += [(kind, bucket, block, _planes(own), b"") for block, own in zip(frame["block"], codes)]
     return pd.DataFrame(rows, columns=["kind", "bucket", "block", "codes", "counts"])
 
 
@@ -93,7 +114,8 @@ def _shorter_runs(frames):
     """The counts of runs and of their ends.  Only whole runs keep their bucket."""
     for frame in frames:
         for bucket, codes, counts in zip(frame["bucket"], frame["codes"], frame["counts"]):
-            codes, counts = np.frombuffer(codes, np.uint64), np.frombuffer(counts, np.int64)
+            codes = _codes(codes)
+            counts = _counts(counts, len(codes))
             for k in range(ORDER + 1):
                 own, n = _added([codes & np.uint64((1 << 8 * (k + 1)) - 1)], [counts])
                 yield pd.DataFrame({"level": k, "bucket": bucket if k == ORDER else -1, "code": own.view(np.int64), "n": n})
@@ -130,13 +152,14 @@ def _answer(own: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
     """For each block the scores of its runs in this bucket."""
     order = np.argsort(scored["code"].to_numpy())
     codes, scores = scored["code"].to_numpy()[order].view(np.uint64), scored["score"].to_numpy()[order]
-    return own.assign(counts=[scores[np.searchsorted(codes, np.frombuffer(x, np.uint64))].tobytes() for x in own["codes"]])
+    return own.assign(counts=[scores[np.searchsorted(codes, _codes(x))].tobytes() for x in own["codes"]])
 
 
-def _by_code(rows: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
+def _by_code(rows: pd.DataFrame, read: Callable[[bytes, int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All codes of a block, sorted, and what is known of each."""
-    codes = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in rows["codes"]]])
-    known = np.concatenate([np.zeros(0, kind), *[np.frombuffer(x, kind) for x in rows["counts"]]])
+    parts = [_codes(x) for x in rows["codes"]]
+    codes = np.concatenate([np.zeros(0, np.uint64), *parts])
+    known = np.concatenate([read(b"", 0), *[read(x, len(own)) for x, own in zip(rows["counts"], parts)]])
     order = np.argsort(codes)
     return codes[order], known[order]
 
@@ -162,8 +185,8 @@ def score_documents(docs: DataFrame, training: Column, block_docs: int = BLOCK_D
     distinct, size = int(sums[0]), int(sums[1])
 
     def score(frame: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        codes, known = _by_code(counts[counts["kind"] == "word"], np.int64)
-        run_codes, chance = _by_code(counts[counts["kind"] == "run"], np.float64)
+        codes, known = _by_code(counts[counts["kind"] == "word"], _counts)
+        run_codes, chance = _by_code(counts[counts["kind"] == "run"], lambda raw, _: np.frombuffer(raw, np.float64))
         rows = []
         for words in _words(frame["text"].tolist()):
             found = known[np.searchsorted(codes, words)]
