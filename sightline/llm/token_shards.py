@@ -24,9 +24,9 @@ from sightline.session import fresh_folder
 
 END_TOKEN = 2
 #: A shard is closed after the document that takes it to this many tokens.
-SHARD_TOKENS = 2_000_000
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 500_000
+SHARD_TOKENS = 1_000_000
+#: Distinct words whose ids a process remembers.
+REMEMBERED = 200_000
 SHARD = "part int, place int, size long, bits int, doc_ids array<long>, lengths array<long>, planes array<binary>, ones array<binary>"
 #: Signs that are split off if they follow a letter or digit at the end of a word.
 #: Some letters normalize to one with a mark, which belongs to the signs.
@@ -86,6 +86,16 @@ class WordTokenizer:
             yield np.frombuffer(b"".join(found), np.uint32)
 
 
+_loaded: dict[str, WordTokenizer] = {}
+
+
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, read once in each Python process; tasks share the words it remembers."""
+    if path not in _loaded:
+        _loaded[path] = WordTokenizer(path)
+    return _loaded[path]
+
+
 def write_shards(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode ``doc_id, text`` into shards under ``path``, with an end token after each document.
 
@@ -94,7 +104,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int =
     """
 
     def shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         part, place, names, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def shard() -> pd.DataFrame:
