@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.keys import match_key, or_unknown
-from sightline.operators.joins import BROADCAST_MAX_ROWS, HOT_SHARE, checked_broadcast, left_lookup, rows_at_most
+from sightline.operators.joins import BROADCAST_MAX_ROWS, HOT_SHARE, checked_broadcast, frequent_keys, left_lookup, rows_at_most
 from sightline.operators.numbering import number_in_order
 
 
@@ -155,12 +155,13 @@ def lookup_key(df: DataFrame, dim: DataFrame, spec: DimensionSpec, hot_keys: Dat
     NULL text gives the unknown member; '' is an ordinary value.  Duplicate
     stored members resolve to the smallest key, so the row count never
     changes.  The dimension is broadcast when its stored size is checked to be
-    small; otherwise the join shuffles and ``hot_keys`` are salted.
+    small; otherwise the join shuffles and ``hot_keys`` are salted.  They are
+    counted here if not given.
     """
     canon = canonical_members(dim, spec).select(F.col("match_key").alias("_mk"), F.col(spec.key).alias("_key"))
     small = rows_at_most(dim, broadcast_limit)
     keyed = df.withColumn("_mk", match_key(spec.source))
-    hot = None if hot_keys is None else hot_keys.select("_mk")
+    hot = hot_keys.select("_mk") if hot_keys is not None else None if small else frequent_keys(keyed, "_mk")
     joined = left_lookup(keyed, canon, "_mk", salt_source=salt_source, hot_keys=hot, broadcast_dim=small)
     return joined.withColumn(spec.key, or_unknown("_key")).drop("_mk", "_key")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.keys import UNKNOWN_KEY
+from sightline.operators.joins import BROADCAST_MAX_ROWS, frequent_keys, left_lookup, rows_at_most
 from sightline.operators.dimensions import LOCATION, PLATE, lookup_date_key, lookup_key
 
 RAW_COLUMNS = ["id", "created_at", "plate", "location", "image", "area"]
@@ -82,15 +83,19 @@ def active_facts(facts: DataFrame, lo_key: int | None, hi_key: int | None) -> Da
     return facts.where(cond)
 
 
-def enrich_facts(facts: DataFrame, dim_date: DataFrame, dim_plate: DataFrame) -> DataFrame:
+def enrich_facts(facts: DataFrame, dim_date: DataFrame, dim_plate: DataFrame, broadcast_limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Facts with their calendar day, month and stored plate spelling.
 
     Both joins are left joins on unique keys, so no fact is lost or repeated;
     unknown keys give NULL attributes.  The location dimension is not joined.
+    A plate dimension too large to broadcast is joined with frequent plates,
+    and the unknown one, spread over several tasks.
     """
     days = F.broadcast(dim_date.select("date_key", "full_date", "calendar_year_month"))
     plates = dim_plate.select("plate_key", "plate_number")
-    return facts.join(days, "date_key", "left").join(plates, "plate_key", "left")
+    small = rows_at_most(dim_plate, broadcast_limit)
+    return left_lookup(facts.join(days, "date_key", "left"), plates, "plate_key", salt_source="log_id",
+                       hot_keys=None if small else frequent_keys(facts, "plate_key"), broadcast_dim=small)
 
 
 def unknown_key_report(facts: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ fall back to a shuffle (salted for hot keys) above ``BROADCAST_MAX_ROWS``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def checked_broadcast(df: DataFrame, size_source: DataFrame | None = None, limit
     return df
 
 
+def frequent_keys(df: DataFrame, key: str) -> DataFrame:
+    """The keys that hold at least ``HOT_SHARE`` of the rows; at most ``1 / HOT_SHARE`` of them."""
+    least = max(math.ceil(df.count() * HOT_SHARE), 1)
+    return df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= least).select(key)
+
+
 def left_lookup(facts: DataFrame, dim: DataFrame, key: str, salt_source: str | None = None,
                 hot_keys: DataFrame | None = None, broadcast_dim: bool = False) -> DataFrame:
     """Left-join a unique-keyed ``dim`` onto ``facts`` on column ``key``.
@@ -46,7 +54,8 @@ def left_lookup(facts: DataFrame, dim: DataFrame, key: str, salt_source: str | N
     the join shuffles; rows of ``hot_keys`` are spread over ``SALTS`` tasks by a
     hash of ``salt_source`` on the fact side while their dimension row is
     replicated once per salt, so a key holding a large share of all rows never
-    lands in a single task.  The row count of ``facts`` never changes.
+    lands in a single task.  Rows without a key match nothing and are spread
+    likewise.  The row count of ``facts`` never changes.
     """
     if broadcast_dim or hot_keys is None or salt_source is None:
         side = F.broadcast(dim) if broadcast_dim else dim
@@ -54,7 +63,7 @@ def left_lookup(facts: DataFrame, dim: DataFrame, key: str, salt_source: str | N
     hot = F.broadcast(hot_keys.select(key).distinct().withColumn("_hot", F.lit(True)))
     salted_facts = facts.join(hot, key, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(SALTS))).otherwise(F.lit(0)).cast("int"),
+        F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(SALTS))).otherwise(F.lit(0)).cast("int"),
     ).drop("_hot")
     salted_dim = dim.join(hot, key, "left").withColumn(
         "_salt",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.functions.keys import UNKNOWN_KEY
+from sightline.operators.analytics import dated_facts
 from sightline.operators.joins import checked_broadcast
 
-UNKNOWN = -100
-
 
 def location_flows_monthly(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Moves between two locations per month, and how many plates made them.
@@ -18,7 +18,7 @@ def location_flows_monthly(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     order per plate and day, and days per plate, so a plate seen very often is
     spread over as many tasks as it has days.
     """
-    known = facts.where((F.col("date_key") != UNKNOWN) & (F.col("plate_key") != UNKNOWN) & (F.col("location_key") != UNKNOWN))
+    known = dated_facts(facts).where((F.col("plate_key") != UNKNOWN_KEY) & (F.col("location_key") != UNKNOWN_KEY))
     in_day = Window.partitionBy("plate_key", "date_key").orderBy("captured_at", "log_id", "location_key")
     seen = known.select(
         "plate_key", "date_key", "location_key",
@@ -46,7 +46,7 @@ def plate_retention_monthly(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     A plate is reduced to its set of months, at most as many as the calendar has.
     """
     months = F.broadcast(dim_date.select("date_key", "calendar_year_month"))
-    known = facts.where((F.col("date_key") != UNKNOWN) & (F.col("plate_key") != UNKNOWN)).join(months, "date_key")
+    known = dated_facts(facts).where(F.col("plate_key") != UNKNOWN_KEY).join(months, "date_key")
     plates = known.groupBy("plate_key").agg(F.collect_set("calendar_year_month").alias("months"))
     return plates.select(F.array_min("months").alias("first_month"), F.explode("months").alias("calendar_year_month")).groupBy(
         "first_month", "calendar_year_month").agg(F.count(F.lit(1)).alias("plates"))
@@ -59,7 +59,7 @@ def silent_locations(facts: DataFrame, dim_date: DataFrame, dim_location: DataFr
     still silent has a run that ends there.
     """
     days = F.broadcast(dim_date.select("date_key", F.col("full_date").alias("day")))
-    known = facts.where((F.col("date_key") != UNKNOWN) & (F.col("location_key") != UNKNOWN))
+    known = dated_facts(facts).where(F.col("location_key") != UNKNOWN_KEY)
     active = known.select("location_key", "date_key").distinct().join(days, "date_key").select("location_key", "day")
     last_day = active.agg(F.max("day")).scalar()
     following = F.lead("day").over(Window.partitionBy("location_key").orderBy("day"))

@@ -167,3 +167,25 @@ def test_local_time_does_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert found[0] == found[1] == ["2025-11-02 13:00:00", "2025-11-02 13:30:00", "2025-11-02 14:30:00"]
+
+
+def test_frequent_and_missing_plates_are_spread(spark):
+    from sightline.operators.dimensions import PLATE, lookup_key
+    from sightline.operators.facts import enrich_facts
+
+    # Made-up sightings: a third of one plate, a third without one, the rest of many.
+    rows = spark.range(9000).select("id", F.when(F.col("id") % 3 == 0, "HOT").when(F.col("id") % 3 == 1, F.concat(F.lit("P"), F.col("id") % 500)).alias("plate"))
+    dim = rows.where("plate IS NOT NULL").select("plate").distinct().select(F.xxhash64("plate").alias("plate_key"), F.col("plate").alias("plate_number"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed = lookup_key(rows, dim, PLATE, broadcast_limit=0)
+        assert max(row["count"] for row in keyed.groupBy(F.spark_partition_id()).count().collect()) < 3000
+        assert sorted(keyed.collect()) == sorted(lookup_key(rows, dim, PLATE).select(keyed.columns).collect())
+        facts = keyed.select(F.col("id").alias("log_id"), "plate_key", F.lit(20260101).alias("date_key"))
+        days = spark.sql("SELECT 20260101 AS date_key, DATE'2026-01-01' AS full_date, '2026-01' AS calendar_year_month")
+        enriched = enrich_facts(facts, days, dim, broadcast_limit=0)
+        assert max(row["count"] for row in enriched.groupBy(F.spark_partition_id()).count().collect()) < 3000
+        assert sorted(map(repr, enriched.collect())) == sorted(map(repr, enrich_facts(facts, days, dim).select(enriched.columns).collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
