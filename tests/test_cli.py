@@ -17,6 +17,8 @@ def test_cli_runs_jobs_in_order(spark, small, scratch):
     assert main(["daily", "--warehouse", wh, "--log", log, "--as-of", "2026-01-30"])["status"] == "SKIPPED"
     forced = main(["daily", "--warehouse", wh, "--log", log, "--as-of", "2026-01-30", "--force"])
     assert forced["status"] == "SU"
+    assert main(["extend", "--warehouse", wh, "--log", log, "--calendar", "2026-01-31", "2026-02-02"])["days"] == 278
+    assert main(["publish", "--warehouse", wh, "--log", log])["version"] == 1
 
 
 def test_cli_refuses_a_folder_without_warehouse(spark, small, scratch):
