@@ -5,8 +5,8 @@ boilerplate: each line's features speak for a label, and neighbours tend to have
 the same one.  Viterbi decoding finds the best labels of the whole sequence.  A
 document stays if lines with at least half of its words are content.
 
-The field is trained on a bounded sample of documents marked good or bad, whose lines
-all take the document's mark.
+The field is trained on a bounded sample of documents marked good or bad.  Lines take
+their document's mark, and runs of good and bad lines are joined in turn.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from sightline.llm.text import read_table
 
 #: Marked documents of each kind used for training, at most.
 SAMPLE = 600
-#: Lines of a document that training looks at together.
-SEQUENCE = 64
+#: Lines that training looks at together, and the average length of a run of content or boilerplate among them.
+SEQUENCE, RUN = 64, 8
 LEAST_WORDS, MOST_REPEATED, LEAST_CONTENT = 10, 20, 0.5
 
 
@@ -48,47 +48,48 @@ class LineField:
         return np.array(found[::-1], bool)
 
 
+def alternating_lines(documents: list[np.ndarray], good: list[int], seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences of ``SEQUENCE`` lines that change between good and bad documents' lines, and each line's mark.
+
+    Lines keep their order.  Runs of either kind are ``RUN`` lines long on average.
+    Every line is used; those of the scarcer kind repeat until both are even.
+    """
+    kinds = [np.concatenate([lines for lines, mark in zip(documents, good) if mark == kind]) for kind in (0, 1)]
+    half = SEQUENCE // 2
+    n = -(-max(map(len, kinds)) // half) * half
+    ends = np.cumsum(np.random.default_rng(seed).geometric(1 / RUN, n))
+    runs = [np.split(np.resize(lines, (n, lines.shape[1])), ends[ends < n]) for lines in kinds]
+    joined = np.concatenate([run for pair in zip(*runs) for run in pair])
+    marks = np.concatenate([np.full(len(run), kind) for pair in zip(*runs) for kind, run in enumerate(pair)])
+    return joined.reshape(-1, SEQUENCE, joined.shape[1]), marks.reshape(-1, SEQUENCE)
+
+
 def train_field(documents: list[np.ndarray], good: list[int], epochs: int = 150, rate: float = 0.1) -> LineField:
     """Fit a field to the features of documents' lines by maximum likelihood (Adam, with a small ridge).
 
-    Long documents are cut into sequences of ``SEQUENCE`` lines, so that they don't
-    stretch the arrays.  Without both kinds of documents every line is content.
+    The field learns from lines of both kinds in turn, so that it can tell the parts
+    of a mixed document apart.  Without lines of both kinds every line is content.
     """
-    cut = [(lines[at : at + SEQUENCE], mark) for lines, mark in zip(documents, good) for at in range(0, len(lines), SEQUENCE)]
-    documents, good = [lines for lines, _ in cut], [mark for _, mark in cut]
-    width = len(FEATURES)
-    weights, moves = np.zeros((width, 2)), np.zeros((2, 2))
-    if len(set(good)) < 2:
+    weights, moves = np.zeros((len(FEATURES), 2)), np.zeros((2, 2))
+    if len({mark for lines, mark in zip(documents, good) if len(lines)}) < 2:
         weights[0, 1] = 1.0
         return LineField(weights, moves)
-    order = sorted(range(len(documents)), key=lambda i: -len(documents[i]))
-    sizes = np.array([len(documents[i]) for i in order])
-    lines = np.zeros((len(order), max(1, sizes.max()), width))
-    for row, i in zip(lines, order):
-        row[: len(documents[i])] = documents[i]
-    label = np.array([good[i] for i in order])
-    live = np.arange(lines.shape[1]) < sizes[:, None]
-    # Both kinds weigh the same, and each line as much as any other of its kind.
-    share = np.where(label == 1, 0.5 / max(1, sizes[label == 1].sum()), 0.5 / max(1, sizes[label == 0].sum()))
-    truth = np.stack([1 - label, label], 1)[:, None] * live[..., None]
-    pairs = np.maximum(sizes - 1, 0)
+    lines, marks = alternating_lines(documents, good)
+    truth = np.eye(2)[marks]
+    seen = np.einsum("sti,stj->ij", truth[:, :-1], truth[:, 1:]) / marks.size
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, moves)]
     for step in range(1, epochs + 1):
         scores = lines @ weights
         ahead, behind = scores.copy(), np.zeros_like(scores)
-        for t in range(1, lines.shape[1]):
-            n = int((sizes > t).sum())
-            ahead[:n, t] += np.logaddexp.reduce(ahead[:n, t - 1, :, None] + moves, axis=1)
-        for t in range(lines.shape[1] - 1, 0, -1):
-            n = int((sizes > t).sum())
-            behind[:n, t - 1] = np.logaddexp.reduce(moves + (scores[:n, t] + behind[:n, t])[:, None, :], axis=2)
-        whole = np.logaddexp.reduce(ahead[:, 0] + behind[:, 0], axis=1)[:, None, None]
-        chance = np.exp(ahead + behind - whole) * live[..., None]
-        joint = np.exp(ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None, :] - whole[..., None]) * live[:, 1:, None, None]
-        slopes = [np.einsum("dlf,dlk,d->fk", lines, chance - truth, share) + 1e-4 * weights,
-                  np.einsum("dlij,d->ij", joint, share) + 1e-4 * moves]
-        for kind in (0, 1):
-            slopes[1][kind, kind] -= (share * pairs)[label == kind].sum()
+        for t in range(1, SEQUENCE):
+            ahead[:, t] += np.logaddexp.reduce(ahead[:, t - 1, :, None] + moves, axis=1)
+        for t in range(SEQUENCE - 1, 0, -1):
+            behind[:, t - 1] = np.logaddexp.reduce(moves + (scores[:, t] + behind[:, t])[:, None, :], axis=2)
+        whole = np.logaddexp.reduce(ahead[:, -1], axis=1)[:, None, None]
+        chance = np.exp(ahead + behind - whole)
+        joint = np.exp(ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None, :] - whole[..., None])
+        slopes = [np.tensordot(lines, chance - truth, ((0, 1), (0, 1))) / marks.size + 1e-4 * weights,
+                  joint.sum((0, 1)) / marks.size - seen + 1e-4 * moves]
         for value, slope, (mean, square) in zip((weights, moves), slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)

@@ -1,5 +1,6 @@
 """The parts that work without Spark, against brute force, other libraries and held-out texts."""
 
+import itertools
 import random
 import re
 
@@ -11,7 +12,7 @@ from sightline.llm import partial_matching as ppm
 from sightline.llm.line_features import describe
 from sightline.llm.near_duplicates import shingle_set
 from sightline.llm.pieces import Pieces
-from sightline.llm.quality_rules import train_field
+from sightline.llm.quality_rules import LineField, alternating_lines, train_field
 from sightline.llm.signature_tree import SignatureTree, similar
 from sightline.llm.text import WORD, tokenizer_file, word_hashes
 from sightline.llm.token_shards import WordTokenizer
@@ -145,3 +146,46 @@ def test_line_field_learns_runs_of_boilerplate():
     mixed = next(describe([good[0] + "\n" + bad[0]]))
     assert field.labels(mixed.features).tolist() == [True, True, False, False]
     assert field.labels(mixed.features[:0]).tolist() == []
+
+
+def test_line_field_labels_the_parts_of_mixed_documents():
+    draw = random.Random(6)
+    words = ["".join(draw.choices("aeinorst", k=draw.randint(2, 7))) for _ in range(200)]
+
+    def content():
+        return " ".join(draw.choices(words, k=draw.randint(4, 20))).capitalize() + "."
+
+    def boilerplate():
+        return " | ".join(draw.choices(words, k=draw.randint(2, 6))).title()
+
+    # Made-up documents of one kind each; the field then sees both kinds in one text.
+    kinds = [boilerplate, content]
+    marks = [i % 2 for i in range(80)]
+    field = train_field([x.features for x in describe(["\n".join(kinds[mark]() for _ in range(draw.randint(1, 9))) for mark in marks])], marks)
+    right = total = 0
+    for _ in range(50):
+        truth = [mark for mark in draw.choices((0, 1), k=4) for _ in range(draw.randint(2, 6))]
+        found = field.labels(next(describe(["\n".join(kinds[mark]() for mark in truth)])).features)
+        right, total = right + (found == np.array(truth, bool)).sum(), total + len(truth)
+    assert right > 0.95 * total
+
+
+def test_line_labels_are_the_best_of_all_labellings():
+    draw = np.random.default_rng(7)
+    for n in range(1, 9):
+        field = LineField(draw.normal(0, 1, (9, 2)), draw.normal(0, 2, (2, 2)))
+        features = draw.normal(0, 1, (n, 9))
+        scores = features @ field.weights
+
+        def value(labels):
+            return sum(scores[i, x] for i, x in enumerate(labels)) + sum(field.moves[x, y] for x, y in itertools.pairwise(labels))
+
+        assert field.labels(features).tolist() == list(map(bool, max(itertools.product((0, 1), repeat=n), key=value)))
+
+
+def test_alternating_lines_use_every_line():
+    documents = [np.arange(n * 2, dtype=float).reshape(n, 2) + 1000 * i for i, n in enumerate((70, 3, 0, 11))]
+    lines, marks = alternating_lines(documents, [1, 0, 1, 0])
+    for kind in (0, 1):
+        assert set(lines[marks == kind][:, 0]) == {x for i in (0, 1, 2, 3) if (i + 1) % 2 == kind for x in documents[i][:, 0]}
+    assert (marks == 1).sum() == (marks == 0).sum()
