@@ -97,13 +97,16 @@ def train_field(documents: list[np.ndarray], good: list[int], epochs: int = 150,
     return LineField(weights, moves)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int) -> pd.DataFrame:
-    """At most ``sample`` documents of each quality mark, chosen by a hash of their id, with all columns."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int, content: str = "text") -> pd.DataFrame:
+    """At most ``sample`` documents of each quality mark, chosen by a hash of their id, with all columns.
+
+    Rows whose ``content`` is NULL are not used.
+    """
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality").distinct()
     order = F.xxhash64("doc_id")
     chosen = [usable.where(F.col("quality") == kind).orderBy(order, "doc_id").limit(sample) for kind in (0, 1)]
-    found = docs.where("text IS NOT NULL").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
-    return found.orderBy(order, "doc_id", "quality", F.xxhash64("text")).limit(3 * sample).toPandas()
+    found = docs.where(F.col(content).isNotNull()).join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
+    return found.orderBy(order, "doc_id", "quality", F.xxhash64(content)).limit(3 * sample).toPandas()
 
 
 def apply_rules(docs: DataFrame, field: LineField) -> DataFrame:

@@ -1,6 +1,8 @@
 """The operators on Spark: small made-up tables with odd rows, and empty ones."""
 
 import hashlib
+import itertools
+import random
 
 import numpy as np
 import pytest
@@ -138,6 +140,23 @@ def test_each_source_has_its_own_weight(spark):
     assert len(found) == 1080 and all((r.by_metadata > 0.5) == (r.doc_id % 3 != 0) == (r.score > 0.5) for r in found)
 
 
+def test_both_views_together_beat_either_alone(spark):
+    # Made-up documents: half of them tell their quality by their words only, half by their source only.
+    words = ["".join(x) for x in itertools.product("bdfg", "aeiou", "lmnr")]
+    draw, rows, marks = random.Random(8), [], {}
+    for i in range(3000):
+        mark, by_words = draw.randrange(2), draw.randrange(2)
+        tell = words[:20] if mark else words[20:40]
+        text = " ".join(draw.choices(words[40:], k=30) + draw.choices(tell if by_words else words[:40], k=10))
+        rows.append((i, text, "en", "mixed" if by_words else f"source {mark}"))
+        marks[i] = mark
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, mark) for i, mark in marks.items() if i < 600], "doc_id long, quality int")
+    found = [r for r in cotraining.score_quality(docs, cotraining.fit_quality(docs, labels)).collect() if r.doc_id >= 600]
+    right = {name: sum((r[name] > 0.5) == marks[r.doc_id] for r in found) / len(found) for name in ("by_content", "by_metadata", "score")}
+    assert right["score"] > 0.9 and right["score"] > max(right["by_content"], right["by_metadata"]) + 0.05
+
+
 def test_likeness_of_very_long_texts(spark):
     # Made-up lines: different ones, half of them exchanged, none in common, and one line repeated.
     texts = ["".join(f"{name} {i}\n" for i in range(*span)) for name, span in (("a", (0, 45000)), ("a", (22500, 67500)), ("b", (0, 45000)))]
