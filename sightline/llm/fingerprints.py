@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.text import read_table
+from sightline.operators.numbering import number_in_order
 
 #: Two counters share a 64-bit number; each leaves room for a carry that the next sum removes.
 _COUNTERS = 0x7FFFFFFF7FFFFFFF
@@ -66,20 +67,19 @@ def with_next_text(docs: DataFrame, width: int = RANGE) -> DataFrame:
     """``doc_id, text, own`` (fingerprint) and those of the next document by id; the first follows the last.
 
     Ids are ordered within ranges of ``width``, so no task sorts the corpus; the last
-    document of a range takes the first one of the next range that isn't empty.
+    document of a range takes the first one of the next range that isn't empty.  The
+    ranges are numbered in order, however many there are, so sparse ids do no harm.
     Documents without an id come first; equal ids are ordered by a hash of the text.
     """
     ranged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                         F.coalesce(F.floor(F.col("doc_id") / width), F.lit(-(2**62))).cast("long").alias("range"),
-                         fingerprint("text").alias("own"))
+                         F.coalesce(F.floor(F.col("doc_id") / width), F.lit(-(2**62))).cast("long").alias("range"))
     order = Window.partitionBy("range").orderBy("doc_id", F.xxhash64("text"))
-    placed = ranged.select("*", F.row_number().over(order).alias("place"), F.lead(F.struct("text", "own")).over(order).alias("following"))
-    firsts = placed.where("place = 1").select("range", F.struct("text", "own").alias("head"))
-    ranges = ranged.select("range").distinct()
-    everything = Window.orderBy("range")
-    after = ranges.select("range", F.coalesce(
-        F.lead("range").over(everything), F.min("range").over(everything.rowsBetween(Window.unboundedPreceding, 0))).alias("after"))
-    heads = after.join(firsts.withColumnRenamed("range", "after"), "after").select("range", "head")
+    ranges = number_in_order(ranged.select("range").distinct(), ["range"], "number")
+    last = ranges.agg(F.max("number")).first()[0] or 1
+    before = ranges.select(F.col("range").alias("after"), ((F.col("number") + last - 2) % last + 1).alias("number")).join(ranges, "number")
+    firsts = ranged.withColumn("place", F.row_number().over(order)).where("place = 1").select(F.col("range").alias("after"), "text")
+    heads = firsts.join(before, "after").select("range", F.struct("text", fingerprint("text").alias("own")).alias("head"))
+    placed = ranged.withColumn("own", fingerprint("text")).withColumn("following", F.lead(F.struct("text", "own")).over(order))
     return placed.join(heads, "range").select("doc_id", "text", "own", F.coalesce("following", "head").alias("next"))
 
 

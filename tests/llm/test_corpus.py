@@ -174,6 +174,15 @@ def test_edit_takes_the_next_text(spark, folder):
         assert found[i].edited_sha256 == hashlib.sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()
 
 
+@pytest.mark.parametrize("width", [1, 7, 10**6])
+def test_next_text_with_dense_and_sparse_ids(spark, width):
+    ids = [3, 4, 5, 900, 10**6, 10**12, 10**12 + 1, 2**62]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    found = {r.doc_id: r for r in fingerprints.with_next_text(docs, width).collect()}
+    assert {i: r.next.text for i, r in found.items()} == {i: f"text {j}" for i, j in zip(ids, ids[1:] + ids[:1])}
+    assert all(found[i].next.own == found[j].own for i, j in zip(ids, ids[1:] + ids[:1]))
+
+
 def test_shards_are_read_back_in_order(spark, scratch):
     texts = [(i, f"text {i} " * (i % 5)) for i in range(200)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
