@@ -14,6 +14,7 @@ floats (16 MB).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
@@ -26,12 +27,11 @@ ROW_BITS, WIDTH = 22, 8
 ROWS = 1 << ROW_BITS
 #: Labelled documents of each class used for fitting, at most.
 SAMPLE = 1500
-#: A subword is trained if the share of texts with it differs between the classes by so many standard errors ...
-LEAST_CONTRAST = 5.0
-#: ... by this share of the largest such difference (near copies of one text all use its words) ...
-LEAST_OF_TOP = 0.4
-#: ... and by this factor.
-LEAST_RATIO = 4.0
+#: Strengths of the penalty that are tried, each by this factor weaker than the one before.
+STRENGTHS, WEAKER = 7, 0.7
+#: Subwords that pass the penalty are then trained with this share of it.
+RELAXED = 0.05
+FOLDS = 4
 
 _GAPS = np.array([i <= 47 or 58 <= i <= 64 or 91 <= i <= 96 or 123 <= i <= 127 for i in range(256)])
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -65,58 +65,145 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -40, 40))))
 
 
-def fit(texts: list[str | None], toxic: list[int], epochs: int = 300, rate: float = 0.05, seed: int = 1) -> ToxicityModel:
-    """Train embeddings and softmax together, by gradient descent (Adam) on all texts at once.
-
-    Only subwords that one class uses in clearly more texts than the other are
-    trained; the many others could only memorize single texts.  The bias is set
-    where the two classes are told apart best.  With one class only, or no such
-    subword, every score is the smoothed share of toxic texts.
+class _Bags:
+    """The subwords of labelled texts: for each text and subword in it, its share of the text's subwords, scaled."""
+
+    def __init__(self, texts: list[str | None]):
+        bags = [tuple(x.astype(np.int32) for x in np.unique(subwords(text), return_counts=True)) for text in texts]
+        self.n = len(texts)
+        # Near copies mostly share their lowest hash.  They are held out together.
+        self.fold = np.array([int((rows.astype(np.int64) * 0x9E3779B1 % 0x7FFFFFFF).min(initial=0x7FFFFFFF)) % FOLDS for rows, _ in bags])
+        self.text = np.repeat(np.arange(self.n, dtype=np.int32), [len(rows) for rows, _ in bags])
+        self.value = np.concatenate([(counts / max(1, counts.sum())).astype(np.float32) for _, counts in bags])
+        self.place = np.concatenate([rows for rows, _ in bags])
+        del bags
+        where = np.zeros(ROWS, np.int32)
+        where[self.place] = 1
+        self.rows = np.flatnonzero(where)
+        where[self.rows] = np.arange(len(self.rows))
+        self.place = where[self.place]
+        # Every subword varies alike, so that rare and common ones meet the same penalty.
+        self.size = np.sqrt(np.bincount(self.place, self.value**2) / max(1, self.n)).astype(np.float32)
+        self.value /= self.size[self.place]
+
+    def pull(self, error: np.ndarray) -> np.ndarray:
+        """How much each subword could lower the errors."""
+        total, error = np.zeros(len(self.rows)), error.astype(np.float32)
+        for start in range(0, len(self.text), 1 << 20):
+            part = slice(start, start + (1 << 20))
+            total += np.bincount(self.place[part], self.value[part] * error[self.text[part]], len(total))
+        return np.abs(total)
+
+    def columns(self, chosen: np.ndarray) -> np.ndarray:
+        """The values of some subwords, a row for each text."""
+        where = np.full(len(self.rows), -1, np.int32)
+        where[chosen] = np.arange(len(chosen))
+        used = np.flatnonzero(where[self.place] >= 0)
+        found = np.zeros((self.n, len(chosen)), np.float32)
+        found[self.text[used], where[self.place[used]]] = self.value[used]
+        return found
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
+
+
+class _Layers:
+    """An embedding for each subword, nearly all of them zero, and a softmax of two classes over their average."""
+
+    def __init__(self, bags: _Bags, seed: int):
+        self.bags, self.bias = bags, 0.0
+        self.chosen, self.embeddings = np.zeros(0, int), np.zeros((0, WIDTH))
+        self.softmax = np.random.default_rng(seed).normal(0, 1, (WIDTH, 2))
+        self.odds = np.zeros(bags.n)
+
+    def train(self, labels: np.ndarray, importance: np.ndarray, strength: float, grow: bool = True) -> None:
+        """Train both layers by gradient descent, with a penalty on the length of each embedding.
+
+        An embedding leaves zero only if its subword lowers the errors by more than the penalty's ``strength``,
+        and only if the layers may ``grow``.
+        """
+        for _ in range(2 if grow else 1):
+            chosen = self.chosen
+            if grow:
+                pull = self.bags.pull(importance * (_chance(self.odds) - labels))
+                chosen = np.union1d(chosen, np.flatnonzero(pull > strength))
+            if not len(chosen):
+                return
+            known = np.zeros((len(chosen), WIDTH))
+            known[np.searchsorted(chosen, self.chosen)] = self.embeddings
+            inputs = self.bags.columns(chosen)
+            weights = importance.astype(np.float32)
+            probe = np.ones(len(chosen), np.float32)
+            for _ in range(12):
+                probe = inputs.T @ (weights * (inputs @ (probe / np.linalg.norm(probe))))
+            rate = 3 / max(1e-9, np.linalg.norm(probe))
+            ahead, pace = known, 1.0
+            for _ in range(60):
+                self.softmax /= np.linalg.norm(self.softmax[:, 1] - self.softmax[:, 0])
+                apart = self.softmax[:, 1] - self.softmax[:, 0]
+                error = weights * (_chance(inputs @ (ahead @ apart).astype(np.float32) + self.bias) - labels).astype(np.float32)
+                slope = inputs.T @ error
+                self.softmax -= 0.1 * np.outer(ahead.T @ slope, [-1, 1])
+                self.bias -= float(error.sum())
+                moved = ahead - rate * np.outer(slope, apart)
+                moved *= np.maximum(0, 1 - rate * strength / np.maximum(1e-12, np.linalg.norm(moved, axis=1)))[:, None]
+                faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+                ahead, known, pace = moved + (pace - 1) / faster * (moved - known), moved, faster
+            used = known.any(1)
+            self.chosen, self.embeddings = chosen[used], known[used]
+            self.odds = inputs[:, used] @ self.effects() + self.bias
+
+    def relaxed(self, labels: np.ndarray, importance: np.ndarray, strength: float) -> _Layers:
+        """The same subwords with hardly any penalty, which would leave clear insults too weak."""
+        found = copy(self)
+        found.softmax = self.softmax.copy()
+        found.train(labels, importance, RELAXED * strength, grow=False)
+        return found
+
+    def effects(self) -> np.ndarray:
+        """What the chosen subwords add to the log odds."""
+        return self.embeddings @ (self.softmax[:, 1] - self.softmax[:, 0])
+
+
+def fit(texts: list[str | None], toxic: list[int], seed: int = 1) -> ToxicityModel:
+    """Train embeddings and softmax together on all subwords of the texts.
+
+    Most subwords differ between the classes by chance only.  A penalty holds them
+    down; its strength is the one that does best on texts kept apart, a part of all at
+    a time.  The bias is set where the two classes are told apart best.  With one
+    class only, or no subwords, every score is the smoothed share of toxic texts.
     """
     labels = np.array(toxic, float)
-    bags = [tuple(x.astype(np.int32) for x in np.unique(subwords(text), return_counts=True)) for text in texts]
     n = np.array([(labels == kind).sum() for kind in (0, 1)])
     share = (labels.sum() + 0.01) / (len(labels) + 1)
     flat = ToxicityModel(np.zeros(ROWS, np.float32), float(np.log(share / (1 - share))))
-    if not n.all() or not sum(len(rows) for rows, _ in bags):
+    if not n.all():
         return flat
-    rows = np.concatenate([rows for rows, _ in bags])
-    is_toxic = np.repeat(labels == 1, [len(rows) for rows, _ in bags])
-    uses = [np.bincount(rows[is_toxic == bool(kind)], minlength=ROWS).astype(np.int32) for kind in (0, 1)]
-    found = np.flatnonzero((uses[0] + uses[1]) > 1)
-    uses = [uses[kind][found] / n[kind] for kind in (0, 1)]
-    del rows, is_toxic
-    common = (uses[0] * n[0] + uses[1] * n[1] + 1) / (n.sum() + 2)
-    contrast = np.abs(uses[1] - uses[0]) / np.sqrt(common * (1 - common) * (1 / n[0] + 1 / n[1]))
-    ratio = (uses[1] + 1 / n[1]) / (uses[0] + 1 / n[0])
-    used = found[(contrast >= max(LEAST_CONTRAST, LEAST_OF_TOP * contrast.max(initial=0))) & (np.maximum(ratio, 1 / ratio) >= LEAST_RATIO)]
-    if not len(used):
+    bags = _Bags(texts)
+    if not len(bags.rows):
         return flat
-    averages = np.zeros((len(bags), len(used)))
-    for row, (own, counts) in zip(averages, bags):
-        _, mine, theirs = np.intersect1d(used, own, assume_unique=True, return_indices=True)
-        row[mine] = counts[theirs] / counts.sum()
-    size = np.sqrt((averages**2).mean(0))
-    inputs = averages / size
-
-    random = np.random.default_rng(seed)
-    layers = [random.normal(0, 0.01, (len(used), WIDTH)), random.normal(0, 0.3, (WIDTH, 2)), np.zeros(2)]
-    moments = [[np.zeros_like(x), np.zeros_like(x)] for x in layers]
-    targets = np.stack([1 - labels, labels], 1)
-    importance = 0.5 / n[labels.astype(int)][:, None]
-    for step in range(1, epochs + 1):
-        vectors = inputs @ layers[0] / np.sqrt(len(used))
-        odds = vectors @ layers[1] + layers[2]
-        chance = np.exp(odds - odds.max(1, keepdims=True))
-        error = (chance / chance.sum(1, keepdims=True) - targets) * importance
-        slopes = [inputs.T @ (error @ layers[1].T) / np.sqrt(len(used)) + 1e-4 * layers[0], vectors.T @ error, error.sum(0)]
-        for layer, slope, (mean, square) in zip(layers, slopes, moments):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            layer -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+
+    def importance(part: np.ndarray) -> np.ndarray:
+        return sum(0.5 * (part & (labels == kind)) / max(1, (part & (labels == kind)).sum()) for kind in (0, 1))
+
+    def descend(learnt: np.ndarray, count: int) -> Iterator[_Layers]:
+        layers = _Layers(bags, seed)
+        strength = float(bags.pull(learnt * (0.5 - labels)).max())
+        for _ in range(count):
+            strength *= WEAKER
+            layers.train(labels, learnt, strength)
+            yield layers.relaxed(labels, learnt, strength)
+
+    losses = np.zeros(STRENGTHS)
+    for fold in range(FOLDS):
+        apart = bags.fold == fold
+        for at, layers in enumerate(descend(importance(~apart), STRENGTHS)):
+            losses[at] += importance(labels >= 0)[apart] @ np.logaddexp(0, np.where(labels == 1, -layers.odds, layers.odds))[apart]
+    *_, layers = descend(importance(labels >= 0), int(np.argmin(losses)) + 1)
     effects = np.zeros(ROWS, np.float32)
-    effects[used] = layers[0] @ (layers[1][:, 1] - layers[1][:, 0]) / size / np.sqrt(len(used))
-    return ToxicityModel(effects, -_best_cut(averages @ effects[used], labels))
+    effects[bags.rows[layers.chosen]] = layers.effects() / bags.size[layers.chosen]
+    return ToxicityModel(effects, -_best_cut(layers.odds - layers.bias, labels))
 
 
 def _best_cut(odds: np.ndarray, labels: np.ndarray) -> float:

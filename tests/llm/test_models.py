@@ -124,6 +124,21 @@ def test_toxicity_finds_misspelt_insults_in_unseen_texts():
     assert fit(["a"], [0]).score(None) < 0.5 and fit([], []).score("x") <= 0.5
 
 
+def test_toxicity_finds_rare_insults():
+    draw = random.Random(9)
+    words = ["".join(draw.choices("aeinorst", k=draw.randint(2, 7))) for _ in range(400)]
+
+    def text(insult=None):
+        found = draw.choices(words, k=60)
+        return " ".join(found if insult is None else [*found[:30], insult, *found[30:]])
+
+    # Invented texts: one insult is in most toxic ones, another in a tenth of them.
+    marks = [i % 2 for i in range(800)]
+    model = fit([text(("dimwitted" if i % 20 == 1 else "blockhead") if mark else None) for i, mark in enumerate(marks)], marks)
+    assert all(model.score(text(insult)) > 0.5 for insult in ("dimwitted", "blockhead") for _ in range(20))
+    assert sum(model.score(text()) > 0.5 for _ in range(100)) <= 2
+
+
 def test_line_counts_against_brute_force():
     texts = [*ODD_TEXTS, *made_up_texts(100), "a b c d e f a b c d e\nsame line\nsame line\n\n", None]
     for text, found in zip(texts, describe(texts)):
