@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sightline.plans.loads import load_batch
 from sightline.plans.refresh import refresh_days, refresh_months
 from sightline.plans.warehouse import Warehouse
+from sightline.session import materialize
 from sightline.sources.schemas import RAW_LOGS
 
 
@@ -35,7 +36,11 @@ def log_batch_handler(wh: Warehouse, stream_name: str, recount_days: bool = Fals
             if bounds[0] is None:
                 return
             run_id = load_batch(wh, batch, int(bounds[0]), int(bounds[1]), stream=(stream_name, int(batch_id))).process_id
-        touched = wh.read_run_facts(run_id).where(F.col("date_key") > 0).select("date_key").distinct()
+        if not (recount_days or recount_months):
+            return
+        # A row for each day at most, stored because a recount reads them several times.
+        days = wh.read_run_facts(run_id).where(F.col("date_key") > 0).select("date_key").distinct()
+        touched = materialize(days.coalesce(1), "touched-days")
         if recount_days:
             refresh_days(wh, touched)
         if recount_months:
