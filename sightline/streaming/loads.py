@@ -46,7 +46,7 @@ def log_batch_handler(wh: Warehouse, stream_name: str, recount_days: bool = Fals
         if recount_months:
             months = touched.join(F.broadcast(wh.read_dim_date().select("date_key", "calendar_year_month")),
                                   "date_key").select("calendar_year_month").distinct()
-            refresh_months(wh, months)
+            refresh_months(wh, materialize(months, "touched-months"))
 
     return handle
 
