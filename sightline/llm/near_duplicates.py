@@ -7,7 +7,8 @@
    cases, and rarer above.  Passages that many documents share make no common
    keys, and no pairs are listed: each set is only linked to one set of its key.
 3. Sets connected by keys form a block.  Within a block a signature tree finds
-   the links, comparing whole sets.  Large blocks are split over tasks.
+   the links, comparing whole sets.  Large blocks are split over tasks, and
+   their sets compared by key.
 4. Connected links are components.
 """
 
@@ -111,13 +112,37 @@ def _links(tasks: DataFrame) -> DataFrame:
     return together.select("task", "set_id", "root", "shingles").mapInPandas(_tree_links, "a long, b long")
 
 
-def link_blocks(sets: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+def sets_left_to_compare(members: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFrame:
+    """Tasks ``task, set_id, root`` that bring together all sets of a key that aren't connected yet.
+
+    ``members`` has distinct rows ``key, set_id, root, n``.  Keys of the same sets count
+    once.  Sets outside a key's largest component meet all its sets; a key with
+    more sets than one task takes is split into parts, each of which they meet.
+    """
+    members = members.select("key", "set_id", "root", "n")
+    sizes = members.groupBy("key", "root").agg(
+        F.count("*").alias("sets"), F.sum(F.col("n") + F.lit(SET_COST)).alias("work"), F.expr("bit_xor(xxhash64(set_id))").alias("name"))
+    keys = sizes.groupBy("key").agg(
+        F.max_by("root", F.struct("sets", "root")).alias("main"), F.count("*").alias("roots"), F.sum("sets").alias("sets"),
+        F.ceil(F.sum("work") / F.lit(task_shingles)).cast("long").alias("parts"), F.expr("bit_xor(name)").alias("name"))
+    keys = keys.where("roots > 1").groupBy("name", "sets").agg(F.min(F.struct("key", "main", "parts")).alias("one")).select("one.*")
+
+    shared = members.join(keys, "key").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    rest = shared.where("root != main")
+    hosts = shared.join(rest.select("key", F.col("part").alias("probe")).distinct(), "key")
+    guests = rest.withColumn("probe", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    pairs = hosts.unionByName(guests).dropDuplicates(["key", "probe", "part", "set_id"])
+    return pairs.select(F.xxhash64("key", "probe", "part").alias("task"), "set_id", "root")
+
+
+def link_blocks(sets: DataFrame, keyed: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """Links ``a, b`` between the similar sets of each block: ``block, set_id, n, shingles``.
 
     A block that fits one task is joined there.  A larger one is split into parts.
     Each part is first joined along with the same few anchors, which connects the
-    copies of one text in work that grows with the block.  Then the sets outside
-    the block's main component are compared with all parts.
+    copies of one text in work that grows with the block.  Then sets that are
+    still apart are compared where they have a key in common (``keyed``: ``key,
+    set_id``), as chance keys can chain most of a large collection into one block.
     """
     work = F.sum(F.col("n") + F.lit(SET_COST))
     blocks = sets.groupBy("block").agg(F.ceil(work / F.lit(task_shingles)).cast("long").alias("parts"))
@@ -139,18 +164,10 @@ def link_blocks(sets: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFram
         _links(first.withColumns({"task": F.xxhash64("block", "part"), "root": F.col("set_id")})), "part-links")
 
     roots = connected_components(found)
-    rooted = parted.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    rooted = parted.select("set_id", "n").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
-    sizes = rooted.groupBy("block", "root").count()
-    main = sizes.groupBy("block").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    rooted = materialize(rooted.join(main, "block"), "rooted-sets")
-    rest = rooted.where("root != main")
-    probes = rest.select("block", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("probe")).distinct()
-    hosts = rooted.join(probes, "block")
-    guests = rest.withColumn("probe", F.pmod(F.xxhash64("set_id"), F.col("parts"))).withColumn(
-        "part", F.explode(every_part))
-    pairs = hosts.unionByName(guests.select(hosts.columns)).dropDuplicates(["block", "probe", "part", "set_id"])
-    later = _links(pairs.withColumn("task", F.xxhash64("block", "probe", "part")))
+    members = materialize(keyed.join(rooted, "set_id").select("key", "set_id", "root", "n").distinct(), "key-members")
+    later = _links(sets_left_to_compare(members, task_shingles).join(parted.select("set_id", "shingles"), "set_id"))
     return links.unionAll(found).unionAll(later)
 
 
@@ -177,7 +194,7 @@ def group_near_duplicates(docs: DataFrame, task_shingles: int = TASK_SHINGLES) -
     one_each = texts.join(chosen, F.col("text_key").eqNullSafe(F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
     sets = one_each.select("set_id", "block", "text").mapInPandas(_sets, "set_id long, block long, n long, shingles binary")
     sets = materialize(sets.dropDuplicates(["set_id"]), "block-sets")
-    roots = connected_components(link_blocks(sets, task_shingles))
+    roots = connected_components(link_blocks(sets, keyed, task_shingles))
     return profiles.drop("keys").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("root", "set_id")).drop("root")
 

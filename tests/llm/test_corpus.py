@@ -76,6 +76,23 @@ def test_near_duplicates_link_and_split_blocks(spark):
     assert sorted(kept) == [1, 100, 101, 103, 103]
 
 
+def test_large_blocks_compare_sets_by_key(spark):
+    # A chain: each set has two keys in common with the next one only.
+    rows = [(key, i, i, 10) for i in range(40) for key in (2 * i, 2 * i + 1, 2 * i + 2, 2 * i + 3)]
+    members = spark.createDataFrame(rows, "key long, set_id long, root long, n long")
+    tasks = {}
+    for row in near_duplicates.sets_left_to_compare(members).collect():
+        tasks.setdefault(row.task, []).append(row.set_id)
+    assert sorted(map(sorted, tasks.values())) == [[i, i + 1] for i in range(39)]
+    # Too many for one task: sets apart still meet each other and all sets of the largest component.
+    one_key = spark.createDataFrame([(1, i, min(i, 20), 10) for i in range(40)], "key long, set_id long, root long, n long")
+    met = {}
+    for row in near_duplicates.sets_left_to_compare(one_key, 2000).collect():
+        met.setdefault(row.task, set()).add(row.set_id)
+    assert len(met) > 1
+    assert all(any({a, b} <= task for task in met.values()) for a in range(20) for b in range(40))
+
+
 def test_line_dedup_keeps_the_earliest(spark):
     extra = LINE + " once"
     rows = [(2, f"first\n{LINE}\nshort line"), (1, f"{extra}\nshort line"), (3, f"{LINE.replace('words', 'signs')}\nlast"), (4, LINE.replace("made-up words", "real news"))]
