@@ -183,15 +183,26 @@ def pieces(path: str) -> Pieces:
     return _loaded[path]
 
 
+def few_texts(parts: Iterator[pa.Array]) -> Iterator[list[str | None]]:
+    """The texts of larger parts, few at a time, as lists of ids take several times their room while they are handed on."""
+    for part in parts:
+        for at in range(0, len(part), TEXTS_AT_ONCE):
+            yield part.slice(at, TEXTS_AT_ONCE).to_pylist()
+
+
+def encode_parts(parts: Iterator[pa.Array], path: str) -> Iterator[pa.Array]:
+    """The ids of texts, in order, in parts of few texts."""
+    for texts in few_texts(parts):
+        yield pa.array([pieces(path).encode(text) for text in texts], pa.list_(pa.int32()))
+
+
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """``doc`` (a struct of all columns) and ``ids`` (array of int, empty for a NULL text)."""
 
-    @F.pandas_udf("array<int>")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in parts:
-            yield pd.Series([pieces(path).encode(text) for text in texts], dtype=object)
+    def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_parts(parts, path)
 
-    return docs.select(F.struct("*").alias("doc"), encode("text").alias("ids"))
+    return docs.select(F.struct("*").alias("doc"), F.arrow_udf(encode, "array<int>")("text").alias("ids"))
 
 
 def decode_ids(rows: DataFrame, path: str) -> DataFrame:
@@ -209,15 +220,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its ids, their number, and whether decoding them gives the text back."""
     path = tokenizer_file("piece_bpe_32k.model")
 
-    # Both ways in one function, as two would keep the vocabulary in two processes, and few texts
-    # at a time, as lists of ids take several times their room while they are handed on.
+    # Both ways in one function, as two would keep the vocabulary in two processes.
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in parts:
-            for at in range(0, len(part), TEXTS_AT_ONCE):
-                texts = part.slice(at, TEXTS_AT_ONCE).to_pylist()
-                ids = [pieces(path).encode(text) for text in texts]
-                restored = [pieces(path).decode(own) == (text or "") for own, text in zip(ids, texts)]
-                yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(restored)], ["ids", "restored"])
+        for texts in few_texts(parts):
+            ids = [pieces(path).encode(text) for text in texts]
+            restored = [pieces(path).decode(own) == (text or "") for own, text in zip(ids, texts)]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(restored)], ["ids", "restored"])
 
     encode = F.arrow_udf(encode, "struct<ids: array<int>, restored: boolean>")
     found = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("found"))

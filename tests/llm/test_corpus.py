@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,6 +201,14 @@ def test_next_text_with_dense_and_sparse_ids(spark, width):
     assert all(found[i].next.own == found[j].own for i, j in zip(ids, ids[1:] + ids[:1]))
 
 
+def test_ids_are_handed_on_for_few_texts_at_a_time():
+    texts = [None if i % 50 == 0 else f"text {i}" for i in range(1001)]
+    path = tokenizer_file("piece_bpe_32k.model")
+    parts = list(pieces.encode_parts(iter([pa.array(texts[:900]), pa.array(texts[900:])]), path))
+    assert max(map(len, parts)) <= pieces.TEXTS_AT_ONCE
+    assert [ids for part in parts for ids in part.to_pylist()] == [pieces.pieces(path).encode(text).tolist() for text in texts]
+
+
 def test_shards_are_read_back_in_order(spark, scratch):
     texts = [(i, f"text {i} " * (i % 5)) for i in range(200)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
