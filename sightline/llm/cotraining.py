@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from sightline.llm.line_features import Described, describe
 from sightline.llm.quality_rules import labelled_sample
 from sightline.llm.text import read_table, word_hashes
-from sightline.session import materialize
+from sightline.session import materialize, materialize_for_now
 
 #: Marked documents of each kind used for fitting, at most.
 SAMPLE = 1000
@@ -174,8 +174,11 @@ def fit_described(seen: DataFrame, labels: DataFrame) -> TwoViews:
     """Fit both views on described documents: a bounded sample of marked ones, and any that have no mark."""
     marked = labelled_sample(seen, labels, SAMPLE, "content")
     places = known_places(marked)
-    pool = seen.where("n_words > 0").join(labels.select("doc_id").distinct(), "doc_id", "left_anti")
-    return cotrain(_views(marked, places), marked["quality"].to_numpy(), _search(pool, places), places)
+    # Stored, as the join may move all documents, and each round looks through them again.
+    pool, remove = materialize_for_now(seen.where("n_words > 0").join(labels.select("doc_id").distinct(), "doc_id", "left_anti"), "unmarked")
+    model = cotrain(_views(marked, places), marked["quality"].to_numpy(), _search(pool, places), places)
+    remove()
+    return model
 
 
 def score_described(seen: DataFrame, model: TwoViews) -> DataFrame:

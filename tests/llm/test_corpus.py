@@ -175,6 +175,18 @@ def test_both_views_together_beat_either_alone(spark):
     assert right["score"] > 0.9 and right["score"] > max(right["by_content"], right["by_metadata"]) + 0.05
 
 
+def test_teaching_joins_the_unmarked_documents_once(spark, monkeypatch):
+    # Made-up documents, a third of them marked.
+    rows = [(i, f"few words {i % 2}", "en", "any") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = docs.where("doc_id < 20").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    pools, search = [], cotraining._search
+    monkeypatch.setattr(cotraining, "_search", lambda pool, places: pools.append((pool.count(), pool._jdf.queryExecution().toString())) or search(pool, places))
+    cotraining.fit_quality(docs, labels)
+    [(size, plan)] = pools
+    assert size == 40 and "Join" not in plan
+
+
 def test_likeness_of_very_long_texts(spark):
     # Made-up lines: different ones, half of them exchanged, none in common, and one line repeated.
     texts = ["".join(f"{name} {i}\n" for i in range(*span)) for name, span in (("a", (0, 45000)), ("a", (22500, 67500)), ("b", (0, 45000)))]
