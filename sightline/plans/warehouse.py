@@ -109,18 +109,17 @@ class Warehouse:
         """The rows of a correctable table as the latest successful corrections left them.
 
         Whether a warehouse has been corrected at all is known from its folders, so
-        that others read without further joins.  The lists joined here have a row
-        for each correction, or for each partition one wrote anew.
+        that others read without further jobs.  The lists collected here have an entry
+        for each correction, or for each partition one wrote anew.  As filters on the
+        partitions they keep superseded files from being read.
         """
         rows = self._read(table, CORRECTABLE[table][0])
         rewritten = self._read("rewritten", REWRITTEN)
         if not rewritten.inputFiles():
             return rows
-        done = self.run_ids(REWRITE, (SUCCESS,)).select("process_id")
-        replaced = rewritten.where(F.col("table_name") == table).join(done, "process_id", "left_semi").select(F.col("folder").alias("_folder"))
-        valid = done.select(F.col("process_id").alias("rewrite_id")).unionAll(self.spark.range(1))
-        return (rows.join(F.broadcast(valid), "rewrite_id", "left_semi").withColumn("_folder", partition_folder(table))
-                .join(F.broadcast(replaced), "_folder", "left_anti").drop("_folder"))
+        done = [row["process_id"] for row in self.run_ids(REWRITE, (SUCCESS,)).collect()]
+        replaced = rewritten.where((F.col("table_name") == table) & F.col("process_id").isin(done)).select("folder").distinct().collect()
+        return rows.where(F.col("rewrite_id").isin([0, *done]) & ~partition_folder(table).isin([row["folder"] for row in replaced]))
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, calendar: tuple[str, str], *,
