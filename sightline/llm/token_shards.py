@@ -7,12 +7,15 @@ task that is run again replaces its own.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,30 +28,70 @@ from sightline.session import fresh_folder
 END_TOKEN = 2
 #: A shard is closed after the document that takes it to this many tokens.
 SHARD_TOKENS = 1_000_000
-#: Distinct words whose ids a process remembers.
-REMEMBERED = 200_000
+#: Distinct words whose ids a process remembers before it begins anew.  It keeps as many earlier ones, to take up those that return.
+REMEMBERED = 150_000
+#: New words are learnt together once there are this many, as that is faster than text by text.
+LEARNT_AT_ONCE = 50_000
 SHARD = "part int, place int, size long, bits int, doc_ids array<long>, lengths array<long>, planes array<binary>, ones array<binary>"
 #: Signs that are split off if they follow a letter or digit at the end of a word.
 #: Some letters normalize to one with a mark, which belongs to the signs.
 CLOSING = b".,;:!?"
+#: What the vocabulary splits words in small letters into: endings, letters, single digits and signs.
+#: ASCII and the small letters of Latin-1 need no normalizing; "<" is left out, as special tokens begin with it.
+RUN = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++|[0-9]|[!-/:;=-@\[-`{-~]++")
+#: Bytes that byte-level vocabularies write as other characters, which follow those of one byte in order.
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class WordTokenizer:
     """A tokenizer that drops white space, so that words can be encoded one by one and remembered.
 
-    Signs at the end of a sentence are tokens of their own in such a vocabulary.
-    Words of letters only are encoded together, and told apart by the tokens that end a word.
+    Such a vocabulary has small letters only and splits words into runs of letters or signs.
+    In most words these are found here, and new ones go straight to the library's model.
+    Others are normalized and split by the library.
     """
 
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
         self.bits = max(self.model.get_vocab_size() - 1, END_TOKEN).bit_length()
+        self.bpe = self.model.model
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.last = np.zeros(self.model.get_vocab_size(), bool)
         self.last[[i for name, i in self.model.get_vocab().items() if name.endswith("</w>")]] = True
 
+    def _run_ids(self, run: bytes) -> bytes:
+        """The ids of a run, which are remembered."""
+        ids = self.known.get(run) or self.earlier.get(run)
+        if ids is None:
+            signs = run.decode() if run.isascii() else run.decode("latin-1").translate(BYTE_SIGNS)
+            ids = array("I", [token.id for token in self.bpe.tokenize(signs)]).tobytes()
+        self.known[run] = ids
+        return ids
+
     def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of new words, in UTF-8; signs that close a word are learnt apart from it."""
+        """Remember the ids of new words, in UTF-8."""
+        others, known, earlier, run_ids = set(), self.known, self.earlier, self._run_ids
+        again = [word for word in words if word in earlier]
+        known.update(zip(again, map(earlier.get, again)))
+        for word in words.difference(again):
+            small = word.lower()
+            if small.isalpha():
+                known[word] = run_ids(small)
+                continue
+            runs = RUN.findall(small)
+            if b"".join(runs) == small:
+                known[word] = b"".join(map(run_ids, runs))
+            else:
+                others.add(word)
+        if others:
+            self._learn_others(others)
+
+    def _learn_others(self, words: set[bytes]) -> None:
+        """Remember the ids of words that the library normalizes; signs that close a word are learnt apart from it.
+
+        Words of letters only are encoded together, and told apart by the tokens that end a word.
+        """
         closed, new = {}, set()
         for word in words:
             stem = word.rstrip(CLOSING)
@@ -73,17 +116,22 @@ class WordTokenizer:
             self.known[word] = self.known[stem] + self.known[signs]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text.  Bytes split at ASCII white space, as words do."""
-        known = self.known
-        for text in texts:
-            if len(known) > REMEMBERED:
-                known.clear()
-            words = (text or "").encode("utf-8", "replace").split()
-            found = list(map(known.get, words))
-            if None in found:
-                self._learn({word for word, ids in zip(words, found) if ids is None})
-                found = map(known.get, words)
-            yield np.frombuffer(b"".join(found), np.uint32)
+        """The ids of each text."""
+        first, new = 0, set()
+        for i, text in enumerate(texts, 1):
+            new.update({*_words(text)}.difference(self.known))
+            if len(new) >= LEARNT_AT_ONCE or i == len(texts):
+                self._learn(new)
+                for known_text in texts[first:i]:
+                    yield np.frombuffer(b"".join(map(self.known.get, _words(known_text))), np.uint32)
+                first, new = i, set()
+                if len(self.known) > REMEMBERED:
+                    self.earlier, self.known = self.known, {}
+
+
+def _words(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8.  Bytes split at ASCII white space, as words do."""
+    return (text or "").encode("utf-8", "replace").split()
 
 
 _loaded: dict[str, WordTokenizer] = {}
@@ -131,25 +179,22 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, shard_tokens: int =
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the shards: ``doc_id``, ``start`` (ids of all documents before it) and its ``ids``."""
 
-    def documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                ends = np.cumsum(row.lengths)
-                tokens = WaveletMatrix(row.size, list(row.planes), list(row.ones)).tokens()
-                for at in range(0, len(ends), 500):
-                    some = ends[at : at + 500]
-                    starts = some - row.lengths[at : at + 500]
-                    yield pd.DataFrame({
-                        "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids[at : at + 500]], "Int64"),
-                        "start": row.before + starts,
-                        "ids": [tokens[a:b].astype(np.int32) for a, b in zip(starts, some)],
-                    })
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, lengths, names, planes, ones, before in zip(*batch.columns):
+                ends = np.concatenate([[0], np.cumsum(lengths.values.to_numpy())])
+                tokens = WaveletMatrix(size.as_py(), planes.as_py(), ones.as_py()).tokens().astype(np.int32)
+                for at in range(0, len(names), 500):
+                    some = ends[at : at + 501]
+                    ids = pa.ListArray.from_arrays((some - some[0]).astype(np.int32), tokens[some[0] : some[-1]])
+                    yield pa.RecordBatch.from_arrays(
+                        [names.values.slice(at, 500), pa.array(before.as_py() + some[:-1]), ids], ["doc_id", "start", "ids"])
 
     shards = spark.read.schema(SHARD).parquet(path)
     order = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
     before = shards.select("part", "place", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("before"))
     placed = shards.join(F.broadcast(before), ["part", "place"])
-    return placed.select("size", "lengths", "doc_ids", "planes", "ones", "before").mapInPandas(
+    return placed.select("size", "lengths", "doc_ids", "planes", "ones", "before").mapInArrow(
         documents, "doc_id long, start long, ids array<int>")
 
 
@@ -158,9 +203,9 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "token-shards")
     write_shards(read_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"))
 
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], dtype="int64")
+    def checksum(ids: pa.Array) -> pa.Array:
+        raw, ends = memoryview(ids.values.to_numpy().astype("<u4")).cast("B"), (ids.offsets.to_numpy() * 4).tolist()
+        return pa.array([zlib.crc32(raw[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
 
     return read_shards(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(checksum, "long")("ids").alias("ids_crc32"))

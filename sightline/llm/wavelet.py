@@ -33,7 +33,8 @@ class WaveletMatrix:
             counts = np.bitwise_count(np.pad(packed, (0, -len(packed) % (BLOCK // 8)))).reshape(-1, BLOCK // 8).sum(1, dtype=np.uint32)
             planes.append(packed.tobytes())
             ones.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.uint32).tobytes())
-            tokens = np.concatenate([tokens[~high], tokens[high]])
+            # Several times faster than masks where zeros and ones alternate at random; so are places below.
+            tokens = np.concatenate([tokens.compress(~high), tokens.compress(high)])
         return cls(len(tokens), planes, ones)
 
     def _ones_before(self, level: int, place: int) -> int:
@@ -84,12 +85,12 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        found = np.zeros(self.size, np.uint32)
+        found = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             high = np.unpackbits(self.planes[level], count=self.size).astype(bool)
             zeros = self.size - int(self.ones[level][-1])
             above = np.empty_like(found)
-            above[~high] = found[:zeros]
-            above[high] = found[zeros:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~high)] = found[:zeros]
+            above[np.flatnonzero(high)] = found[zeros:] | found.dtype.type(1 << (len(self.planes) - 1 - level))
             found = above
-        return found
+        return found.astype(np.uint32)

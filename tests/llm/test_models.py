@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 
 from sightline.llm import partial_matching as ppm
+from sightline.llm import token_shards
 from sightline.llm.line_features import describe
 from sightline.llm.near_duplicates import shingle_set
 from sightline.llm.pieces import Pieces
@@ -48,6 +49,29 @@ def test_words_encode_as_whole_texts_do():
     assert [x.tolist() for x in words.encode(texts)] == [x.ids for x in whole]
 
 
+def test_words_learnt_together_encode_as_whole_texts_do(monkeypatch):
+    monkeypatch.setattr(token_shards, "LEARNT_AT_ONCE", 50)
+    monkeypatch.setattr(token_shards, "REMEMBERED", 200)
+    words = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
+    draw = random.Random(5)
+    noise = ["".join(draw.choices("aesTH'stréÀßÿµª×÷²\u0301\u0130\u03a3\xa0\x85\x1c\x7f<|>$-.,09  \n", k=60)) for _ in range(3000)]
+    whole = words.model.encode_batch(noise, add_special_tokens=False)
+    assert [x.tolist() for x in words.encode(noise)] == [x.ids for x in whole]
+
+
+def test_a_word_is_encoded_once_whatever_its_signs_and_capitals():
+    words, asked = WordTokenizer(tokenizer_file("word_bpe_49k.json")), []
+
+    class Model:
+        def tokenize(self, run):
+            asked.append(run)
+            return words.model.model.tokenize(run)
+
+    words.bpe = Model()
+    assert len(list(words.encode(["Mat (mat) mat$$$", None, "MAT, mat-mat 'mat'"]))) == 3
+    assert asked.count("mat") == 1
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 512, 3000])
 def test_wavelet_matrix(size):
     tokens = np.random.default_rng(size).integers(0, 300, size, np.uint32)
